@@ -250,6 +250,13 @@ def event_type_pairs(events: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def event_type_pairs_of_flat(flat: DataFrame) -> DataFrame:
+    """Distinct type pairs of flattened rows that kept their type names."""
+    return flat.select(
+        "source_type_id", "event_type_name", "source_subtype_id", "event_subtype_name"
+    ).distinct()
+
+
 def dim_event_type_from_pairs(pairs: DataFrame) -> DataFrame:
     """Number distinct type pairs into the event-type dimension.
 
@@ -284,9 +291,11 @@ def _point(arr: Column, i: int) -> Column:
     return F.get(arr, i)
 
 
-def flatten_events(events: DataFrame) -> DataFrame:
+def flatten_events(events: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     """Flatten raw events to one wide row each, keeping type ids as join keys.
 
+    ``extra`` columns are appended to the same single projection.
+
     The end location comes from the pass if the pass struct is present, else
     the carry, else the shot (a present struct with no end location gives NULL
     rather than falling through). ``foul_type`` is the committed foul's type
@@ -341,6 +350,7 @@ def flatten_events(events: DataFrame) -> DataFrame:
         "counterpress",
         "off_camera",
         F.col("related_events").alias("related_event_ids"),
+        *(extra or []),
     )
 
 
