@@ -34,6 +34,7 @@ def banded_nearest(
     tie_breakers: Sequence[str],
     k: int,
     first_fraction: float = 1 / 16,
+    rank_digits: int = 9,
 ) -> DataFrame:
     """For every target, its ``k`` nearest valid candidates, ranked from 1.
 
@@ -41,8 +42,10 @@ def banded_nearest(
     NULL coordinate take no part (callers handle them). ``valid`` and
     ``distance`` build Columns over the joined pair; ``distance`` must be at
     least the absolute coordinate gap. Ties on distance break on
-    ``tie_breakers`` (candidate columns). Returns the joined pair columns plus
-    ``distance`` and ``rank``.
+    ``tie_breakers`` (candidate columns); distances are compared rounded to
+    ``rank_digits`` decimals, so values equal but for floating-point noise
+    count as ties. Returns the joined pair columns plus ``distance`` and
+    ``rank``.
     """
     targets = targets.where(F.col(target_coord).isNotNull())
     candidates = candidates.where(F.col(candidate_coord).isNotNull())
@@ -56,7 +59,9 @@ def banded_nearest(
         return _empty_result(targets, candidates)
     span = float(bounds["hi"] - bounds["lo"])
     radius = span * first_fraction if span > 0 else 1.0
-    order = Window.partitionBy(*target_key).orderBy(F.col("distance").asc(), *tie_breakers)
+    order = Window.partitionBy(*target_key).orderBy(
+        F.round(F.col("distance"), rank_digits).asc(), *tie_breakers
+    )
     pending = targets
     finished: list[DataFrame] = []
     while True:

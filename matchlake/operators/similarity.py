@@ -20,6 +20,10 @@ from matchlake.operators.features import STYLE_FEATURES, Scaler, fit_scaler
 # Display label of each scaled feature position, in feature order.
 FEATURE_LABELS = ["Possession", "Passes", "Shots", "xG", "Pressing", "Shot Quality", "Width"]
 
+# Distances and gaps are ranked rounded to this many decimals, so that values
+# equal but for floating-point noise tie and fall back to the id order.
+RANK_DIGITS = 9
+
 MANAGER_PROFILE_COLUMNS = [
     "profile_id", "manager_name", "team_id", "team_name", "season", "matches_played",
     "avg_possession", "avg_passes", "pressing_intensity", "avg_xg", "style_name", "scaled",
@@ -170,11 +174,12 @@ def similar_managers(nearest: DataFrame, k: int = 5) -> DataFrame:
     first ``k`` of those are ranked from 1. A pool holding repeated managers
     can give fewer than ``k``.
     """
+    close = F.round(F.col("distance"), RANK_DIGITS)
     by_manager = Window.partitionBy("target_profile_id", "candidate_manager").orderBy(
-        "distance", "candidate_profile_id"
+        close, "candidate_profile_id"
     )
     best = nearest.withColumn("_m", F.row_number().over(by_manager)).where(F.col("_m") == 1)
-    by_target = Window.partitionBy("target_profile_id").orderBy("distance", "candidate_profile_id")
+    by_target = Window.partitionBy("target_profile_id").orderBy(close, "candidate_profile_id")
     ranked = best.withColumn("rank", F.row_number().over(by_target)).where(F.col("rank") <= k)
     return ranked.select(
         "target_profile_id",
@@ -317,7 +322,7 @@ def cluster_peers(profiles: DataFrame, k: int = 10) -> DataFrame:
     )
     rows = near.unionByName(extra)
     order = Window.partitionBy("target_id").orderBy(
-        F.col("possession_gap").asc_nulls_last(), "peer_id", "p_team_id"
+        F.round(F.col("possession_gap"), RANK_DIGITS).asc_nulls_last(), "peer_id", "p_team_id"
     )
     ranked = rows.withColumn("peer_rank", F.row_number().over(order)).where(F.col("peer_rank") <= k)
     return ranked.select("target_id", "peer_rank", "peer_id", "possession_gap")

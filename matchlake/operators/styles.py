@@ -57,6 +57,10 @@ class StyleModel:
 
     def assign(self, features: DataFrame) -> DataFrame:
         """Nearest centroid (ties to the lower index) and distance for every row."""
+        if not self.centroids:
+            return features.withColumn("distance", F.lit(None).cast("double")).withColumn(
+                "cluster", F.lit(None).cast("int")
+            )
         vec = self.scaler.vector()
         scored = features.withColumn("_v", vec)
         dists = []
@@ -75,11 +79,6 @@ class StyleModel:
         )
 
 
-def _sum_squares(assigned: DataFrame) -> float:
-    row = assigned.agg(F.sum(F.col("distance") * F.col("distance")).alias("ss")).first()
-    return float(row["ss"] or 0.0)
-
-
 def fit_style_model(
     features: DataFrame,
     k: int = 4,
