@@ -35,9 +35,15 @@ def keep_smallest(df: DataFrame, keys: Sequence[str], others: Sequence[str]) ->
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for a broadcast join only if it has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows. Above the bound the frame is
-    returned unmarked and Spark plans a shuffle join (which adaptive execution
-    may still turn into a broadcast once it has measured the real size).
+    The check counts at most ``max_rows + 1`` rows of a cached copy, and the
+    broadcast then reads that copy, so the small side is computed once. Above
+    the bound the cache is dropped, the frame is returned unmarked and Spark
+    plans a shuffle join (which adaptive execution may still turn into a
+    broadcast once it has measured the real size).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.persist()
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df

@@ -65,8 +65,12 @@ def distinct_events(stg_events_df: DataFrame) -> DataFrame:
     """Staged events with whole-row repeats removed: the shared input of every mart.
 
     Rows that share an event id but differ in any staged column (a re-sent
-    event with a new duration) both stay. Spark plans this as a hash aggregate
-    on all 28 columns with a map-side combine, so repeats collapse before the
-    shuffle and no single key concentrates the work.
+    event with a new duration) both stay.
+
+    The rows are hash-partitioned by match once, before the dedup: every mart
+    aggregates at match grain or finer (match, team, player, pass edge) and
+    the possession window partitions by match, so all of them reuse this one
+    shuffle instead of each shuffling the events again. A match's events come
+    from one file, so no match can outgrow a partition.
     """
-    return stg_events_df.distinct()
+    return stg_events_df.repartition("match_id").distinct()

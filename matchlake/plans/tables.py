@@ -94,39 +94,46 @@ class Tables:
             return self._stored[name]
         return build()
 
+    def _dimension(self, name: str, build):
+        """A dimension, cached once built: dimensions are small next to the events
+        and are read by many joins and size checks of the same run."""
+        if name in self._stored:
+            return self._stored[name]
+        return build().persist()
+
     # ------------------------------------------------------------ dimensions
 
     @cached_property
     def dim_competition(self) -> DataFrame:
-        return self._get("dim_competition", lambda: star.dim_competition(self.competitions))
+        return self._dimension("dim_competition", lambda: star.dim_competition(self.competitions))
 
     @cached_property
     def dim_season(self) -> DataFrame:
-        return self._get("dim_season", lambda: star.dim_season(self.competitions))
+        return self._dimension("dim_season", lambda: star.dim_season(self.competitions))
 
     @cached_property
     def dim_manager(self) -> DataFrame:
-        return self._get("dim_manager", lambda: star.dim_manager(self.matches))
+        return self._dimension("dim_manager", lambda: star.dim_manager(self.matches))
 
     @cached_property
     def dim_referee(self) -> DataFrame:
-        return self._get("dim_referee", lambda: star.dim_referee(self.matches))
+        return self._dimension("dim_referee", lambda: star.dim_referee(self.matches))
 
     @cached_property
     def dim_stadium(self) -> DataFrame:
-        return self._get("dim_stadium", lambda: star.dim_stadium(self.matches))
+        return self._dimension("dim_stadium", lambda: star.dim_stadium(self.matches))
 
     @cached_property
     def dim_team(self) -> DataFrame:
-        return self._get("dim_team", lambda: star.dim_team(self.matches))
+        return self._dimension("dim_team", lambda: star.dim_team(self.matches))
 
     @cached_property
     def dim_match(self) -> DataFrame:
-        return self._get("dim_match", lambda: star.dim_match(self.matches))
+        return self._dimension("dim_match", lambda: star.dim_match(self.matches))
 
     @cached_property
     def dim_player(self) -> DataFrame:
-        return self._get("dim_player", lambda: star.dim_player(self.lineups))
+        return self._dimension("dim_player", lambda: star.dim_player(self.lineups))
 
     @cached_property
     def fact_lineups(self) -> DataFrame:
@@ -134,11 +141,11 @@ class Tables:
 
     @cached_property
     def dim_position(self) -> DataFrame:
-        return self._get("dim_position", lambda: star.dim_position(self.fact_lineups))
+        return self._dimension("dim_position", lambda: star.dim_position(self.fact_lineups))
 
     @cached_property
     def dim_event_type(self) -> DataFrame:
-        return self._get("dim_event_type", lambda: star.dim_event_type(self.events))
+        return self._dimension("dim_event_type", lambda: star.dim_event_type(self.events))
 
     @cached_property
     def fact_events(self) -> DataFrame:
