@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -85,12 +85,15 @@ def fit_style_model(
     seed: int = 42,
     restarts: int = 10,
     max_iter: int = 100,
+    parallel_starts: int = 4,
 ) -> StyleModel:
     """Fit k-means on the standardized features, keeping the best of ``restarts`` starts.
 
     Each start is a distributed MLlib k-means run with seed ``seed + i``; the
-    one with the smallest within-cluster sum of squares wins. Only centroids
-    and costs come back to the driver. With fewer distinct rows than ``k``,
+    one with the smallest within-cluster sum of squares wins (ties to the
+    lower seed). Up to ``parallel_starts`` starts run as concurrent Spark jobs
+    over the same cached vectors. Only centroids and costs come back to the
+    driver. With fewer distinct rows than ``k``,
     every distinct row is its own centroid.
     """
     scaler = fit_scaler(features)
@@ -101,19 +104,20 @@ def fit_style_model(
             centroids = [list(r["features"]) for r in distinct_rows]
             best_cost = 0.0
         else:
-            best_cost, centroids = math.inf, []
-            for i in range(restarts):
+
+            def start(i: int):
                 km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features")
                 model = km.fit(vectors)
+                used = sum(1 for size in model.summary.clusterSizes if size > 0)
                 centers = [list(c) for c in model.clusterCenters()]
-                cost = model.summary.trainingCost
-                used = len(set(model.summary.predictions.select("prediction").distinct().collect()))
-                if used < min(k, len(centers)):
-                    continue
-                if cost < best_cost - 1e-12:
-                    best_cost, centroids = cost, centers
-            if not centroids:
+                return i, model.summary.trainingCost, centers, used
+
+            with ThreadPoolExecutor(max_workers=min(restarts, parallel_starts)) as pool:
+                runs = list(pool.map(start, range(restarts)))
+            complete = [r for r in runs if r[3] >= min(k, len(r[2]))]
+            if not complete:
                 raise RuntimeError("k-means produced no start that used every cluster")
+            _, best_cost, centroids, _ = min(complete, key=lambda r: (r[1], r[0]))
     finally:
         vectors.unpersist()
     order = renumber_centroids(centroids)
