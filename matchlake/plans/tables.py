@@ -178,7 +178,9 @@ class Tables:
 
     @cached_property
     def distinct_events(self) -> DataFrame:
-        return self._get("distinct_events", lambda: staging.distinct_events(self.stg_events))
+        """Cached once built: every mart of a run reads it, and the cache keeps its
+        partitioning by match. Stored builds write it as a table instead."""
+        return self._get("distinct_events", lambda: staging.distinct_events(self.stg_events).persist())
 
     # ----------------------------------------------------------------- marts
 
