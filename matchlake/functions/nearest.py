@@ -50,15 +50,18 @@ def banded_nearest(
     targets = targets.where(F.col(target_coord).isNotNull())
     candidates = candidates.where(F.col(candidate_coord).isNotNull())
     bounds = (
-        targets.select(F.col(target_coord).alias("v"))
-        .unionByName(candidates.select(F.col(candidate_coord).alias("v")))
-        .agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+        targets.select(F.col(target_coord).alias("v"), F.lit(0).alias("c"))
+        .unionByName(candidates.select(F.col(candidate_coord).alias("v"), F.lit(1).alias("c")))
+        .agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("c").alias("n"))
         .first()
     )
     if bounds["lo"] is None:
         return _empty_result(targets, candidates)
     span = float(bounds["hi"] - bounds["lo"])
-    radius = span * first_fraction if span > 0 else 1.0
+    # Start near the gap that holds k candidates at even density, so dense
+    # neighbourhoods finish in narrow bands and no cell pairs up large groups.
+    expected = span * 2 * k / max(int(bounds["n"] or 0), 1)
+    radius = min(span * first_fraction, expected) if span > 0 else 1.0
     order = Window.partitionBy(*target_key).orderBy(
         F.round(F.col("distance"), rank_digits).asc(), *tie_breakers
     )

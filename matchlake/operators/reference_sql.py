@@ -20,7 +20,7 @@ SQL_ORDER = [
     "team_match_totals", "team_fixtures", "team_match_stats", "player_pass_locations",
     "passing_network", "match_seasons", "player_season_aggregates", "season_overview",
     "possession_trend", "match_comparison", "player_contributions", "network_centrality",
-    "edge_frequency", "match_phase_stats", "score_goal_reconciliation", "team_season_stats",
+    "edge_frequency", "match_phase_stats", "xg_timeline", "score_goal_reconciliation", "team_season_stats",
     "network_features", "team_season_features", "standardize_features", "attach_managers",
     "check_event_id_unique", "check_event_not_null", "check_event_match_relationship",
     "check_shot_xg_range", "check_match_keys", "check_player_keys", "check_player_match_grain",

@@ -85,7 +85,7 @@ def fit_style_model(
     seed: int = 42,
     restarts: int = 10,
     max_iter: int = 100,
-    parallel_starts: int = 4,
+    parallel_starts: int = 10,
 ) -> StyleModel:
     """Fit k-means on the standardized features, keeping the best of ``restarts`` starts.
 

@@ -174,6 +174,11 @@ def match_phase_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.match_phase_stats(t.distinct_events, t.dim_event_type)
 
 
+def xg_timeline(spark: SparkSession, root: str) -> DataFrame:
+    t = model(spark, root)
+    return reports.xg_timeline(t.distinct_events, t.dim_event_type)
+
+
 def score_goal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = model(spark, root)
     return reports.score_goal_reconciliation(t.stg_matches, t.distinct_events, t.dim_event_type)
