@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import match_id_from_file_name
@@ -73,18 +73,23 @@ def read_raw_json(
     reader = reader.option("multiLine", True).option("mode", mode)
     paths = [f"{root}/{f}" for f in files] if files is not None else [f"{root}/{JSON_GLOBS[family]}"]
     df = reader.json(paths)
-    data_cols = [c for c in df.columns]
+    data_cols = list(df.columns)
     if family == "competitions":
         return df
-    subdir = _FAMILY_DIR[family]
-    file_name = F.regexp_extract(F.col("_metadata.file_path"), rf"({subdir}/.*)$", 1)
     return df.select(
-        file_name.alias("file_name"),
+        raw_file_name(F.col("_metadata.file_path"), family).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
         *data_cols,
     )
 
 
+def raw_file_name(file_path: Column, family: str) -> Column:
+    """A raw file's name as stored: its path from the family's folder on
+    (``events/15946.json``, ``matches/11/4.json``)."""
+    depth = "[^/]+/[^/]+" if family == "matches" else "[^/]+"
+    return F.regexp_extract(file_path, rf"({_FAMILY_DIR[family]}/{depth})$", 1)
+
+
 def with_match_id(raw: DataFrame) -> DataFrame:
     """Add ``match_id`` read from the digits before '.json' in ``file_name``."""
     return raw.withColumn("match_id", match_id_from_file_name(F.col("file_name")))

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.operators import marts, reports, staging, star
 from matchlake.schemas import raw_schema
+from matchlake.sources.raw import raw_file_name
 from matchlake.sources.sinks import TableStore
 from matchlake.streaming.event_log import EventLog, match_bucket, path_exists, write_partitions
 
@@ -48,7 +49,7 @@ def file_stream(
         return reader.schema(raw_schema(family)).parquet(source_dir)
     df = reader.schema(raw_schema(family, with_file_columns=False)).option("multiLine", True).json(source_dir)
     return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        raw_file_name(F.col("_metadata.file_path"), family).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
         *[c for c in df.columns],
     )
