@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators import features, quality, staging, styles
+from matchlake.functions.columns import match_id_from_file_name
+from matchlake.operators import features, quality, styles
+from matchlake.operators.star import fact_events
 from matchlake.plans.tables import MART_TABLES, STAR_TABLES, Tables
+from matchlake.sources.raw import event_files_for_matches, read_raw_json
 from matchlake.sources.sinks import TableStore, conform_to, materialize_view, publish_upper_case
 
 STYLE_TABLE = "team_styles"
@@ -149,18 +152,18 @@ def typed_star_load(spark: SparkSession, source: TableStore, target: TableStore,
 
 def read_event_subset(raw_events: DataFrame, event_types: DataFrame, match_ids: list[int]) -> DataFrame:
     """Flattened fact rows of the given matches only; unreadable file names never qualify."""
-    from matchlake.functions.columns import match_id_from_file_name
-    from matchlake.operators.star import fact_events
-
     ids = [int(m) for m in match_ids]
     subset = raw_events.where(match_id_from_file_name(F.col("file_name")).isin(ids))
     return fact_events(subset, event_types)
 
 
-def stg_all(star: Tables) -> dict[str, DataFrame]:
-    """The staging relations of a model, by name."""
-    return {
-        "stg_events": staging.stg_events(star.fact_events),
-        "stg_matches": staging.stg_matches(star.dim_match),
-        "stg_players": staging.stg_players(star.dim_player),
-    }
+def read_event_files(
+    spark: SparkSession, json_root: str, match_ids: list[int], event_types: DataFrame
+) -> DataFrame:
+    """Flattened fact rows read from only the named matches' raw JSON event files.
+
+    The scan opens just ``events/<id>.json`` for each id, so a test or a
+    repair run touches a few files instead of listing the whole folder.
+    """
+    raw = read_raw_json(spark, json_root, "events", files=event_files_for_matches(match_ids))
+    return fact_events(raw, event_types)

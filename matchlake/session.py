@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings for batch runs: adaptive execution re-plans joins and partition
@@ -36,8 +34,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return value.rstrip("/")
-
-
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder below the checkpoint dir for one run of ``purpose``."""
-    return f"{checkpoint_dir(spark)}/matchlake/{purpose}/{uuid.uuid4().hex}"

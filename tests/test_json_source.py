@@ -36,3 +36,18 @@ def test_json_files_give_the_same_tables(spark, scratch_dir):
     for name in ["fact_events", "fact_lineups", "dim_match", "dim_team", "player_match_stats",
                  "team_match_stats", "passing_network"]:
         assert same_rows(rows_of(getattr(from_json, name)), rows_of(getattr(in_memory, name))), name
+
+
+def test_reading_named_event_files_only(spark, scratch_dir):
+    from matchlake.operators import star
+    from matchlake.plans.builds import read_event_files
+
+    # two made-up matches, of which only one is asked for
+    rows = [_strip(r) for r in worked_events()]
+    _write(f"{scratch_dir}/events/1.json", rows)
+    _write(f"{scratch_dir}/events/2.json", rows[:3])
+    types = worked_tables(spark).dim_event_type
+    got = read_event_files(spark, scratch_dir, [1], types)
+    assert {r.match_id for r in got.select("match_id").distinct().collect()} == {1}
+    assert got.count() == len(rows)
+    assert set(got.columns) == set(star.FACT_EVENTS_COLUMNS)
