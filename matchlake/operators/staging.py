@@ -67,10 +67,9 @@ def distinct_events(stg_events_df: DataFrame) -> DataFrame:
     Rows that share an event id but differ in any staged column (a re-sent
     event with a new duration) both stay.
 
-    The rows are hash-partitioned by match once, before the dedup: every mart
-    aggregates at match grain or finer (match, team, player, pass edge) and
-    the possession window partitions by match, so all of them reuse this one
-    shuffle instead of each shuffling the events again. A match's events come
-    from one file, so no match can outgrow a partition.
+    Spark plans this as a hash aggregate on all 28 columns with a map-side
+    combine: copies of a row collapse before the shuffle, and hashing on all
+    columns spreads even a very large match over many partitions. Every mart
+    then pre-aggregates map-side again before its own (small) shuffle.
     """
-    return stg_events_df.repartition("match_id").distinct()
+    return stg_events_df.distinct()
