@@ -130,7 +130,9 @@ def nearest_profiles(profiles: DataFrame, targets: DataFrame | None = None, n: i
     Targets default to every reference manager's profiles (each profile id
     once, its lowest-team-id row). Candidates are all profiles of a different
     manager, placeholders included. Distance is Euclidean over the scaled
-    arrays; ties break on candidate profile id, then team id.
+    arrays; ties break on candidate profile id, then team id. The search bands
+    on the first two scaled features (possession and passes), whose gaps
+    bound the distance from below.
     """
     if targets is None:
         targets = first_profile_rows(profiles.join(reference_target_ids(profiles), "profile_id", "left_semi"))
@@ -139,6 +141,7 @@ def nearest_profiles(profiles: DataFrame, targets: DataFrame | None = None, n: i
         F.col("manager_name").alias("t_manager"),
         F.col("scaled").alias("t_scaled"),
         F.col("scaled")[0].alias("t_coord"),
+        F.col("scaled")[1].alias("t_coord2"),
     )
     c = profiles.select(
         F.col("profile_id").alias("candidate_profile_id"),
@@ -146,13 +149,14 @@ def nearest_profiles(profiles: DataFrame, targets: DataFrame | None = None, n: i
         F.col("manager_name").alias("candidate_manager"),
         F.col("scaled").alias("c_scaled"),
         F.col("scaled")[0].alias("c_coord"),
+        F.col("scaled")[1].alias("c_coord2"),
     )
     found = banded_nearest(
         t,
         c,
         target_key=["target_profile_id"],
-        target_coord="t_coord",
-        candidate_coord="c_coord",
+        target_coord=["t_coord", "t_coord2"],
+        candidate_coord=["c_coord", "c_coord2"],
         valid=lambda: F.col("candidate_manager") != F.col("t_manager"),
         distance=lambda: _euclidean("t_scaled", "c_scaled", len(STYLE_FEATURES)),
         tie_breakers=["candidate_profile_id", "c_team_id"],
