@@ -124,7 +124,9 @@ def _euclidean(a: str, b: str, n: int) -> Column:
     return F.sqrt(total)
 
 
-def nearest_profiles(profiles: DataFrame, targets: DataFrame | None = None, n: int = 10) -> DataFrame:
+def nearest_profiles(
+    profiles: DataFrame, targets: DataFrame | None = None, n: int = 10, small_pairs: int = 250_000
+) -> DataFrame:
     """For each target profile, the ``n`` nearest profiles of other managers.
 
     Targets default to every reference manager's profiles (each profile id
@@ -161,6 +163,7 @@ def nearest_profiles(profiles: DataFrame, targets: DataFrame | None = None, n: i
         distance=lambda: _euclidean("t_scaled", "c_scaled", len(STYLE_FEATURES)),
         tie_breakers=["candidate_profile_id", "c_team_id"],
         k=n,
+        small_pairs=small_pairs,
     )
     return found.select(
         "target_profile_id",
@@ -281,7 +284,7 @@ def team_profiles(styles: DataFrame, min_matches: int = 11) -> DataFrame:
     )
 
 
-def cluster_peers(profiles: DataFrame, k: int = 10) -> DataFrame:
+def cluster_peers(profiles: DataFrame, k: int = 10, small_pairs: int = 250_000) -> DataFrame:
     """For each team profile, up to ``k`` others in its cluster with the closest possession.
 
     Targets are the distinct profile ids (lowest team id row). Peers share the
@@ -315,6 +318,7 @@ def cluster_peers(profiles: DataFrame, k: int = 10) -> DataFrame:
         distance=lambda: F.abs(F.col("p_poss") - F.col("t_poss")),
         tie_breakers=["peer_id", "p_team_id"],
         k=k,
+        small_pairs=small_pairs,
     ).select("target_id", "peer_id", "p_team_id", F.col("distance").alias("possession_gap"))
     found = near.groupBy("target_id").agg(F.count(F.lit(1)).alias("_found"))
     short = t.join(found, "target_id", "left").where(F.coalesce(F.col("_found"), F.lit(0)) < k)

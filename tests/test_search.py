@@ -36,9 +36,10 @@ def _brute_nearest(rows, n):
     return out
 
 
-def test_nearest_profiles_equals_brute_force(spark):
+@pytest.mark.parametrize("small_pairs", [0, 250_000])
+def test_nearest_profiles_equals_brute_force(spark, small_pairs):
     profiles = _profiles(spark)
-    got = similarity.nearest_profiles(profiles, targets=profiles, n=10).collect()
+    got = similarity.nearest_profiles(profiles, targets=profiles, n=10, small_pairs=small_pairs).collect()
     by_target = {}
     for r in sorted(got, key=lambda r: (r.target_profile_id, r.pool_rank)):
         by_target.setdefault(r.target_profile_id, []).append((r.candidate_profile_id, round(r.distance, 9)))
@@ -56,6 +57,7 @@ def test_banded_nearest_with_ties_and_nulls(spark):
         t, c, target_key=["tid"], target_coord="tx", candidate_coord="cx",
         equal_keys=[("tg", "cg")], valid=lambda: F.col("cid") != F.col("tid"),
         distance=lambda: F.abs(F.col("cx") - F.col("tx")), tie_breakers=["cid"], k=3,
+        small_pairs=0,
     ).collect()
     mine = {}
     for r in sorted(got, key=lambda r: (r.tid, r.rank)):
@@ -69,7 +71,8 @@ def test_banded_nearest_with_ties_and_nulls(spark):
     assert mine == {k: v for k, v in brute.items() if v}
 
 
-def test_cluster_peers_equals_brute_force(spark):
+@pytest.mark.parametrize("small_pairs", [0, 250_000])
+def test_cluster_peers_equals_brute_force(spark, small_pairs):
     rnd = random.Random(3)
     rows = [(f"T{i:02d} (2021/2022)", i, f"T{i:02d}", "2021/2022",
              None if i == 4 else float(rnd.randint(30, 70)), 1.0, 300.0, 1.0, i % 3) for i in range(40)]
@@ -77,7 +80,7 @@ def test_cluster_peers_equals_brute_force(spark):
         rows, "manager_id string, team_id bigint, team_name string, season string, avg_possession double, "
               "pressing_intensity double, avg_passes double, avg_xg double, cluster int")
     got = {}
-    for r in similarity.cluster_peers(profiles).collect():
+    for r in similarity.cluster_peers(profiles, small_pairs=small_pairs).collect():
         got.setdefault(r.target_id, []).append((r.peer_rank, r.peer_id))
     brute = {}
     for m, tid, _, _, poss, _, _, _, cl in rows:
