@@ -90,6 +90,7 @@ def banded_nearest(
     )
     pending = targets
     finished: list[DataFrame] = []
+    cached: list[DataFrame] = []
     while True:
         last = radius >= span
         width = F.lit(radius)
@@ -115,6 +116,7 @@ def banded_nearest(
             finished.append(ranked)
             break
         ranked = ranked.persist()
+        cached.append(ranked)
         done = (
             ranked.groupBy(*target_key)
             .agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_far"))
@@ -123,12 +125,18 @@ def banded_nearest(
         )
         finished.append(ranked.join(done, list(target_key), "left_semi"))
         pending = pending.join(done, list(target_key), "left_anti").persist()
+        cached.append(pending)
         if pending.limit(1).count() == 0:
             break
         radius *= 4
     out = finished[0]
     for part in finished[1:]:
         out = out.unionByName(part)
+    if cached:
+        # Store the result in the checkpoint folder so the round caches can go.
+        out = out.checkpoint(eager=True)
+        for df in cached:
+            df.unpersist()
     return out
 
 
