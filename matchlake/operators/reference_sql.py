@@ -22,12 +22,17 @@ SQL_ORDER = [
     "possession_trend", "match_comparison", "player_contributions", "network_centrality",
     "edge_frequency", "match_phase_stats", "xg_timeline", "score_goal_reconciliation", "team_season_stats",
     "network_features", "team_season_features", "standardize_features", "attach_managers",
+    "manager_profile_names", "reference_managers", "manager_seasons",
     "check_event_id_unique", "check_event_not_null", "check_event_match_relationship",
     "check_shot_xg_range", "check_match_keys", "check_player_keys", "check_player_match_grain",
     "check_team_match_values", "quality_report",
 ]
 
 
+# Intermediate relations that other statements read but that are not datasets.
+HELPER_RELATIONS = {"manager_profile_names"}
+
+
 def sql_text(name: str) -> str:
     """The reference statement of relation ``name``."""
     return resources.files("matchlake.operators").joinpath(f"sql/{name}.sql").read_text()
