@@ -184,8 +184,8 @@ class PieceModel:
         texts = [text or "" for text in texts]
         plain = [bool(self.by_word and not self.rules and self.prefix and t) and not UNEVEN.search(t) for t in texts]
         words = pc.split_pattern(pa.array([t if p else None for t, p in zip(texts, plain, strict=True)], pa.string()), " ")
-        ids, ends = self.words.spell(pc.fill_null(words, pa.scalar([], words.type)))
-        return [ids[a:b] if p else self._encode_alone(t) for a, b, p, t in zip(ends, ends[1:], plain, texts)]
+        found = self.words.spell(pc.fill_null(words, pa.scalar([], words.type)))
+        return [np.frombuffer(ids, dtype="<i4") if p else self._encode_alone(t) for ids, p, t in zip(found, plain, texts, strict=True)]
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids spell, without the space put before the first word."""

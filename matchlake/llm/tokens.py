@@ -64,19 +64,21 @@ def _words(path: str) -> WordIds:
     words take the tokenizer's whole way.
     """
     model = _tokenizer(path)
+    merges = model.model
 
     def whole(text: str) -> bytes:
         return array("I", model.encode(text, add_special_tokens=False).ids).tobytes()
 
     def merged(letters: str) -> bytes:
-        pieces = model.model.tokenize(letters.encode().decode("latin-1").translate(_byte_letters()))
-        return array("I", [piece.id for piece in pieces]).tobytes()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_byte_letters())
+        return array("I", [piece.id for piece in merges.tokenize(letters)]).tobytes()
 
     stems, tails = Recent(merged), Recent(whole)
 
     def ids_of(word: str) -> bytes:
         stem = word.rstrip(".,")
-        if not stem.isalpha() or SPECIAL.search(stem):
+        if not stem.isalpha() or not stem.isascii() and SPECIAL.search(stem):
             return whole(word)
         return stems[unicodedata.normalize("NFC", stem).lower()] + tails[word[len(stem) :]]
 
@@ -89,8 +91,7 @@ def encode(texts: pa.Array, tokenizer: str) -> list[bytes]:
     For byte-level tokenizers that lower-case, drop white space and split
     letters from all else.
     """
-    ids, ends = _words(tokenizer).spell(pc.utf8_split_whitespace(texts))
-    found = [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+    found = _words(tokenizer).spell(pc.utf8_split_whitespace(texts))
     for i in np.flatnonzero(np.asarray(pc.match_substring_regex(texts, SEPARATORS))):
         found[i] = array("I", _tokenizer(tokenizer).encode(texts[i].as_py(), add_special_tokens=False).ids).tobytes()
     return found
@@ -107,7 +108,7 @@ class ShardWriter:
         self.files, self.path = fs.FileSystem.from_uri(path)
         self.files.create_dir(self.path.rpartition("/")[0], recursive=True)
         self.file = self.files.open_output_stream(self.path, compression=None)
-        self.pack = zstandard.ZstdCompressor(level=3, write_checksum=True, write_content_size=True)
+        self.pack = zstandard.ZstdCompressor(level=1, write_checksum=True, write_content_size=True)
         self.doc_ids, self.sizes = [], []
 
     def add(self, doc_id: int, ids: bytes) -> None:

@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 
 
+TEXTS = 200  # texts put together at once
+
+
 class Recent(dict):
     """Results of ``make`` by key; about ``limit`` of those asked for lately are kept."""
 
@@ -36,14 +39,20 @@ class WordIds:
     def __init__(self, ids_of: Callable[[str], bytes], limit: int = 1_000_000):
         self.known = Recent(ids_of, limit)
 
-    def spell(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, given as lists of words, one after another; and where each text starts and ends."""
+    def spell(self, texts: pa.ListArray) -> list[bytes]:
+        """The ids of each text, given as a list of words."""
         coded = texts.flatten().dictionary_encode()
-        words, at = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        ids = [self.known[word] for word in words]
-        sizes = np.array([len(i) // 4 for i in ids], dtype=np.int64)
+        ids = [self.known[word] for word in coded.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, ids), dtype=np.int32, count=len(ids)) // 4
+        starts = np.cumsum(sizes, dtype=np.int64) - sizes
         table = np.frombuffer(b"".join(ids), dtype="<i4")
-        each = sizes[at]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        place = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], each)
-        return table[place], ends[np.asarray(texts.offsets) - texts.offsets[0].as_py()]
+        words, offsets = coded.indices.to_numpy(), np.asarray(texts.offsets) - texts.offsets[0].as_py()
+        found = []
+        for first in range(0, len(texts), TEXTS):
+            bounds = offsets[first : first + TEXTS + 1]
+            at = words[bounds[0] : bounds[-1]]
+            ends = np.concatenate([[0], np.cumsum(sizes[at])])
+            spelt = table[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], sizes[at])]
+            cuts = ends[bounds - bounds[0]].tolist()
+            found += [spelt[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+        return found
