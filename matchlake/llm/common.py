@@ -42,7 +42,7 @@ def remainder(doc_id: Column, modulus: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % modulus
 
 
-def slices(batch: pa.RecordBatch, rows: int = 5000, size: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, rows: int = 2000, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in parts of at most ``rows`` rows and about ``size`` bytes, to bound what a task unpacks at once."""
     step = max(1, min(rows, batch.num_rows * size // max(batch.nbytes, 1)))
     for start in range(0, batch.num_rows, step):
