@@ -13,6 +13,7 @@ compares whole fingerprints in the small leaves.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -178,7 +179,7 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
                     columns = [pa.array(np.full(len(at), shard + offset)), pa.array(points[at].view(np.int64))]
                     yield pa.record_batch(columns, ["shard", "fingerprint"])
 
-    def search(key, frame: pd.DataFrame) -> pd.DataFrame:
+    def search(key: tuple[Any, ...], frame: pd.DataFrame) -> pd.DataFrame:
         half = HALVES[int(key[0] >= trees[1][1])]
         points = np.sort(frame.fingerprint.to_numpy().view(np.uint64))
         links = links_within(points, half, radius, bits)
