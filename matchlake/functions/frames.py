@@ -1,4 +1,4 @@
-"""DataFrame-level helpers: deterministic dedup and size-checked broadcast."""
+"""Deterministic choice of one row per key."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every executor. Beyond
-# it a join falls back to a shuffle join chosen by Spark.
-BROADCAST_MAX_ROWS = 200_000
-
-
 def keep_smallest(df: DataFrame, keys: Sequence[str], others: Sequence[str]) -> DataFrame:
     """One row per key: the candidate whose ``others``, compared in order, are smallest.
 
@@ -30,20 +25,3 @@ def keep_smallest(df: DataFrame, keys: Sequence[str], others: Sequence[str]) ->
     candidates = df.select(*keys, *others).distinct()
     best = candidates.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_best"))
     return best.select(*keys, *[F.col("_best")[c].alias(c) for c in others])
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only if it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows of a cached copy, and the
-    broadcast then reads that copy, so the small side is computed once. Above
-    the bound the cache is dropped, the frame is returned unmarked and Spark
-    plans a shuffle join (which adaptive execution may still turn into a
-    broadcast once it has measured the real size).
-    """
-    cached = df.persist()
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import match_id_from_file_name, strict_date
-from matchlake.functions.frames import broadcast_if_small
 
 
 def _file_stats(raw: DataFrame, family: str, id_col: str | None) -> DataFrame:
@@ -47,7 +46,6 @@ def raw_file_audit(events: DataFrame, lineups: DataFrame, matches: DataFrame) ->
     known = matches.where(F.col("match_id").isNotNull()).groupBy("match_id").agg(
         F.min(strict_date(F.col("match_date"))).alias("_date")
     ).withColumn("_known", F.lit(True))
-    known = broadcast_if_small(known)
     out = files.join(known, "match_id", "left")
     delay = F.floor(
         (F.unix_seconds(F.col("file_modified")) - F.unix_date(F.col("_date")) * 86400) / 86400

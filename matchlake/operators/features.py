@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import safe_ratio, season_label
-from matchlake.functions.frames import broadcast_if_small
 
 # The seven style features, in the order of every feature vector.
 STYLE_FEATURES = [
@@ -54,9 +53,7 @@ def network_features(network: DataFrame, dim_match_df: DataFrame, start_month: i
     rows (so each passer is weighted by its number of edges) and
     ``team_depth`` the same of passer y; x is the attacking axis.
     """
-    seasons = broadcast_if_small(
-        dim_match_df.select("match_id", season_label(F.col("match_date"), start_month).alias("season"))
-    )
+    seasons = dim_match_df.select("match_id", season_label(F.col("match_date"), start_month).alias("season"))
     rows = network.join(seasons, "match_id", "left")
     return rows.groupBy("team_id", "season").agg(
         F.count_distinct("passer_player_id").alias("unique_passers"),

@@ -12,13 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import round_half_up, safe_ratio, season_label
-from matchlake.functions.frames import broadcast_if_small
 
 
 def _type_names(event_types: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        event_types.select("event_type_sk", F.col("event_type_name").alias("type_name"))
-    )
+    return event_types.select("event_type_sk", F.col("event_type_name").alias("type_name"))
 
 
 def with_type_name(events: DataFrame, event_types: DataFrame) -> DataFrame:
@@ -29,7 +26,7 @@ def with_type_name(events: DataFrame, event_types: DataFrame) -> DataFrame:
 def events_of_type(events: DataFrame, event_types: DataFrame, type_name: str) -> DataFrame:
     """Events whose type name is exactly ``type_name``, via a broadcast semi join."""
     wanted = event_types.where(F.col("event_type_name") == type_name).select("event_type_sk")
-    return events.join(broadcast_if_small(wanted), "event_type_sk", "left_semi")
+    return events.join(wanted, "event_type_sk", "left_semi")
 
 
 def _is(type_name: str) -> Column:
@@ -82,9 +79,9 @@ def player_match_stats(
     and match rather than one per event.
     """
     measures = player_match_measures(distinct, event_types, passes_only)
-    dates = broadcast_if_small(dim_match_df.select("match_id", "match_date"))
-    players = broadcast_if_small(dim_player_df.select("player_id", "player_name"))
-    teams = broadcast_if_small(dim_team_df.select("team_id", "team_name"))
+    dates = dim_match_df.select("match_id", "match_date")
+    players = dim_player_df.select("player_id", "player_name")
+    teams = dim_team_df.select("team_id", "team_name")
     out = (
         measures.join(dates, "match_id", "left")
         .join(players, "player_id", "left")
@@ -174,7 +171,7 @@ def team_match_stats(
     measures). A side that never had possession gets 0 %; a match whose total
     duration is 0 or missing gets NULL.
     """
-    teams = broadcast_if_small(dim_team_df.select("team_id", "team_name"))
+    teams = dim_team_df.select("team_id", "team_name")
     own = totals
     opp = totals.select(
         "match_id",
@@ -271,7 +268,7 @@ def player_season_aggregates(
     NULL. Player match rows are unique per match, team and player, so the
     distinct matches of a group are its rows with a match id.
     """
-    comps = broadcast_if_small(stg_matches_df.select("match_id", "competition_id"))
+    comps = stg_matches_df.select("match_id", "competition_id")
     rows = player_match.join(comps, "match_id", "left").withColumn(
         "season", season_label(F.col("match_date"), start_month)
     )

@@ -1,11 +1,10 @@
 -- Degree centrality of each player in each match's passing network, plain and weighted.
 WITH edges AS (
     SELECT * FROM passing_network
-    WHERE passer_player_id IS NOT NULL AND recipient_player_id IS NOT NULL
 ), nodes AS (
-    SELECT match_id, team_id, passer_player_id AS player_id FROM edges
+    SELECT match_id, team_id, passer_player_id AS player_id FROM edges WHERE passer_player_id IS NOT NULL
     UNION
-    SELECT match_id, team_id, recipient_player_id FROM edges
+    SELECT match_id, team_id, recipient_player_id FROM edges WHERE recipient_player_id IS NOT NULL
 )
 SELECT n.match_id, n.team_id, n.player_id,
        (SELECT count(DISTINCT e.recipient_player_id) FROM edges e

@@ -18,7 +18,7 @@ from matchlake.functions.columns import (
     position_group,
     strict_date,
 )
-from matchlake.functions.frames import broadcast_if_small, keep_smallest
+from matchlake.functions.frames import keep_smallest
 
 # ---------------------------------------------------------------- competitions
 
@@ -374,7 +374,7 @@ def attach_event_type(flat: DataFrame, event_types: DataFrame) -> DataFrame:
     size check, so the event side is never shuffled for this lookup. No event
     is dropped: an unknown pair keeps a NULL key.
     """
-    types = broadcast_if_small(
+    types = (
         event_types.select(
             F.col("source_type_id").alias("_t"),
             F.col("source_subtype_id").alias("_s"),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import season_label
-from matchlake.functions.frames import broadcast_if_small
 from matchlake.operators.features import STYLE_FEATURES, Scaler, fit_scaler
 
 # Style name of each renumbered cluster (k = 4).
@@ -198,7 +197,7 @@ def attach_managers(
         F.col("manager_matches").desc(), F.col("manager_id").asc()
     )
     top = counts.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).drop("_r")
-    names = broadcast_if_small(dim_manager_df.select("manager_id", "manager_name"))
+    names = dim_manager_df.select("manager_id", "manager_name")
     out = features.select("team_id", "season").join(top, ["team_id", "season"], "left")
     out = out.join(names, "manager_id", "left")
     return out.select("team_id", "season", "manager_id", "manager_matches", "manager_name")

@@ -71,7 +71,7 @@ def marts_build(spark: SparkSession, store: TableStore, run_checks: bool = True)
     materialize_view(star.stg_players, "stg_players")
     materialize_view(star.stg_teams, "stg_teams")
     materialize_view(star.stg_event_types, "stg_event_types")
-    distinct = store.write_and_read(spark, star.distinct_events, "distinct_events")
+    distinct = store.write_and_read(spark, star.with_stored({}).distinct_events, "distinct_events")
     t = star.with_stored({"distinct_events": distinct})
     pms = store.write_and_read(spark, t.player_match_stats, "player_match_stats")
     t = t.with_stored({"player_match_stats": pms})

@@ -29,6 +29,11 @@ def warehouse(spark: SparkSession) -> TableStore:
     return TableStore(f"{checkpoint_dir(spark)}/matchlake/warehouse")
 
 
+def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as a warehouse table, replacing its earlier content, and return the stored rows."""
+    return warehouse(spark).write_and_read(spark, df, name)
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Materialize ``df`` to the checkpoint folder and drop its lineage."""
     return df.checkpoint(eager=True)
@@ -38,51 +43,51 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def dim_competition(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).dim_competition
+    return saved(spark, model(spark, root).dim_competition, "dim_competition")
 
 
 def dim_season(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).dim_season
+    return saved(spark, model(spark, root).dim_season, "dim_season")
 
 
 def dim_manager(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).dim_manager
+    return saved(spark, model(spark, root).dim_manager, "dim_manager")
 
 
 def dim_referee(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).dim_referee
+    return saved(spark, model(spark, root).dim_referee, "dim_referee")
 
 
 def dim_stadium(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).dim_stadium
+    return saved(spark, model(spark, root).dim_stadium, "dim_stadium")
 
 
 def dim_team(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).dim_team
+    return saved(spark, model(spark, root).dim_team, "dim_team")
 
 
 def dim_match(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).dim_match
+    return saved(spark, model(spark, root).dim_match, "dim_match")
 
 
 def dim_player(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).dim_player
+    return saved(spark, model(spark, root).dim_player, "dim_player")
 
 
 def dim_position(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).dim_position
+    return saved(spark, model(spark, root).dim_position, "dim_position")
 
 
 def dim_event_type(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).dim_event_type
+    return saved(spark, model(spark, root).dim_event_type, "dim_event_type")
 
 
 def fact_lineups(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).fact_lineups
+    return saved(spark, model(spark, root).fact_lineups, "fact_lineups")
 
 
 def fact_events(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).fact_events
+    return saved(spark, model(spark, root).fact_events, "fact_events")
 
 
 def stg_events(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +111,7 @@ def raw_file_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_match_stats(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).player_match_stats
+    return saved(spark, model(spark, root).player_match_stats, "player_match_stats")
 
 
 def possession_share(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +127,7 @@ def team_fixtures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_match_stats(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).team_match_stats
+    return saved(spark, model(spark, root).team_match_stats, "team_match_stats")
 
 
 def player_pass_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +135,7 @@ def player_pass_locations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def passing_network(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).passing_network
+    return saved(spark, model(spark, root).passing_network, "passing_network")
 
 
 def match_seasons(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +143,7 @@ def match_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_season_aggregates(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).player_season_aggregates
+    return saved(spark, model(spark, root).player_season_aggregates, "player_season_aggregates")
 
 
 # ----------------------------------------------------------------- reports
@@ -347,9 +352,10 @@ def check_team_match_values(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     t = model(spark, root)
-    return quality.quality_report(
+    report = quality.quality_report(
         t.stg_events, t.stg_matches, t.stg_players, t.player_match_stats, t.team_match_stats
     )
+    return saved(spark, report, "quality_report")
 
 
 # ---------------------------------------------------------- stored builds

@@ -1,8 +1,8 @@
 """Lazily defined tables of the whole model, from raw families to marts.
 
 ``Tables`` wires the operators together the way the refresh runs them. Each
-attribute is a DataFrame definition built on first access; nothing runs until
-an action is called. Construct it from landed raw tables (``from_landed``),
+attribute is a DataFrame definition built on first access. Tables that several
+others read are stored at that moment; all else runs when an action asks for it. Construct it from landed raw tables (``from_landed``),
 from raw JSON (``from_json``), or from already stored star-schema tables
 (``from_star``), in which case the marts read the stored tables instead of
 recomputing them.
@@ -10,11 +10,13 @@ recomputing them.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators import marts, staging, star
+from matchlake.session import checkpoint_dir
 from matchlake.sources.raw import read_landed, read_raw_json
 from matchlake.sources.sinks import TableStore
 
@@ -52,6 +54,7 @@ class Tables:
         lineups: DataFrame | None = None,
         events: DataFrame | None = None,
         stored: dict[str, DataFrame] | None = None,
+        share: bool = True,
     ):
         self.spark = spark
         self.competitions = competitions
@@ -59,6 +62,8 @@ class Tables:
         self.lineups = lineups
         self.events = events
         self._stored = dict(stored or {})
+        self.share = share
+        self._run = uuid.uuid4().hex
 
     # -------------------------------------------------------------- builders
 
@@ -94,46 +99,52 @@ class Tables:
             return self._stored[name]
         return build()
 
-    def _dimension(self, name: str, build):
-        """A dimension, cached once built: dimensions are small next to the events
-        and are read by many joins and size checks of the same run."""
-        if name in self._stored:
-            return self._stored[name]
-        return build().persist()
+    def _shared(self, name: str, build):
+        """A table that several others read: stored once per run, in a folder of its own.
+
+        Spark then knows its size, so it broadcasts a small dimension and
+        shuffles a large one; and nothing outlives the run in memory. Builds
+        that store every table themselves get the plain definition.
+        """
+        if name in self._stored or not self.share:
+            return self._get(name, build)
+        store = TableStore(f"{checkpoint_dir(self.spark)}/matchlake/runs/{self._run}")
+        self._stored[name] = store.write_and_read(self.spark, build(), name)
+        return self._stored[name]
 
     # ------------------------------------------------------------ dimensions
 
     @cached_property
     def dim_competition(self) -> DataFrame:
-        return self._dimension("dim_competition", lambda: star.dim_competition(self.competitions))
+        return self._shared("dim_competition", lambda: star.dim_competition(self.competitions))
 
     @cached_property
     def dim_season(self) -> DataFrame:
-        return self._dimension("dim_season", lambda: star.dim_season(self.competitions))
+        return self._shared("dim_season", lambda: star.dim_season(self.competitions))
 
     @cached_property
     def dim_manager(self) -> DataFrame:
-        return self._dimension("dim_manager", lambda: star.dim_manager(self.matches))
+        return self._shared("dim_manager", lambda: star.dim_manager(self.matches))
 
     @cached_property
     def dim_referee(self) -> DataFrame:
-        return self._dimension("dim_referee", lambda: star.dim_referee(self.matches))
+        return self._shared("dim_referee", lambda: star.dim_referee(self.matches))
 
     @cached_property
     def dim_stadium(self) -> DataFrame:
-        return self._dimension("dim_stadium", lambda: star.dim_stadium(self.matches))
+        return self._shared("dim_stadium", lambda: star.dim_stadium(self.matches))
 
     @cached_property
     def dim_team(self) -> DataFrame:
-        return self._dimension("dim_team", lambda: star.dim_team(self.matches))
+        return self._shared("dim_team", lambda: star.dim_team(self.matches))
 
     @cached_property
     def dim_match(self) -> DataFrame:
-        return self._dimension("dim_match", lambda: star.dim_match(self.matches))
+        return self._shared("dim_match", lambda: star.dim_match(self.matches))
 
     @cached_property
     def dim_player(self) -> DataFrame:
-        return self._dimension("dim_player", lambda: star.dim_player(self.lineups))
+        return self._shared("dim_player", lambda: star.dim_player(self.lineups))
 
     @cached_property
     def fact_lineups(self) -> DataFrame:
@@ -141,11 +152,11 @@ class Tables:
 
     @cached_property
     def dim_position(self) -> DataFrame:
-        return self._dimension("dim_position", lambda: star.dim_position(self.fact_lineups))
+        return self._shared("dim_position", lambda: star.dim_position(self.fact_lineups))
 
     @cached_property
     def dim_event_type(self) -> DataFrame:
-        return self._dimension("dim_event_type", lambda: star.dim_event_type(self.events))
+        return self._shared("dim_event_type", lambda: star.dim_event_type(self.events))
 
     @cached_property
     def fact_events(self) -> DataFrame:
@@ -178,9 +189,7 @@ class Tables:
 
     @cached_property
     def distinct_events(self) -> DataFrame:
-        """Cached once built: every mart of a run reads it, and the cache keeps its
-        partitioning by match. Stored builds write it as a table instead."""
-        return self._get("distinct_events", lambda: staging.distinct_events(self.stg_events).persist())
+        return self._shared("distinct_events", lambda: staging.distinct_events(self.stg_events))
 
     # ----------------------------------------------------------------- marts
 
@@ -244,8 +253,8 @@ class Tables:
         return getattr(self, name)
 
     def with_stored(self, stored: dict[str, DataFrame]) -> Tables:
-        """A copy that reads the given tables from storage instead of rebuilding them."""
+        """A copy for builds: it reads the given tables from storage and only defines the others."""
         merged = {**self._stored, **stored}
         return Tables(
-            self.spark, self.competitions, self.matches, self.lineups, self.events, merged
+            self.spark, self.competitions, self.matches, self.lineups, self.events, merged, share=False
         )
