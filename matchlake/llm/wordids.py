@@ -14,7 +14,7 @@ TEXTS = 200  # texts put together at once
 class Recent(dict):
     """Results of ``make`` by key; about ``limit`` of those asked for lately are kept."""
 
-    def __init__(self, make: Callable, limit: int = 600_000):
+    def __init__(self, make: Callable, limit: int = 200_000):
         super().__init__()
         self.make, self.limit, self.older = make, limit, {}
 
@@ -36,7 +36,7 @@ class WordIds:
     new ones alone are worked out.
     """
 
-    def __init__(self, ids_of: Callable[[str], bytes], limit: int = 600_000):
+    def __init__(self, ids_of: Callable[[str], bytes], limit: int = 200_000):
         self.known = Recent(ids_of, limit)
 
     def spell(self, texts: pa.ListArray) -> list[bytes]:
