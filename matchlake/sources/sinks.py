@@ -42,7 +42,7 @@ class TableStore:
     def write_and_read(self, spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
         """Store ``df`` and return the stored rows, cutting the lineage behind them."""
         self.write(df, name)
-        return self.read(spark, name)
+        return spark.read.schema(df.schema).parquet(self.path(name))  # an empty table may have no file
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
