@@ -93,9 +93,12 @@ RAW_TABLE = {
 }
 
 
-def raw_schema(family: str, with_file_columns: bool = True) -> StructType:
-    """Declared schema of a raw family, optionally with its provenance columns."""
-    ddl = RAW_DDL[family]
+def raw_schema(family: str, with_file_columns: bool = True, xg_field: str = "xg") -> StructType:
+    """Declared schema of a raw family, optionally with its provenance columns.
+
+    ``xg_field`` is the name that a shot's expected goals have in the files.
+    """
+    ddl = RAW_DDL[family].replace(" xg: double", f" `{xg_field}`: double")
     if with_file_columns and family != "competitions":
         ddl = f"{FILE_COLUMNS_DDL}, {ddl}"
     return StructType.fromDDL(" ".join(ddl.split()))

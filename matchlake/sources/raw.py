@@ -59,6 +59,7 @@ def read_raw_json(
     family: str,
     files: Iterable[str] | None = None,
     mode: str = "FAILFAST",
+    xg_field: str = "xg",
 ) -> DataFrame:
     """Read a family's multi-line JSON files with its declared schema.
 
@@ -67,13 +68,16 @@ def read_raw_json(
     parent directory, taken from the scan's own file metadata before any
     shuffle, and ``file_modified`` the file's modification time. The default
     FAILFAST mode stops on a malformed file rather than loading it as an
-    all-NULL row.
+    all-NULL row. ``xg_field`` is the provider's name for a shot's expected
+    goals; the column is called ``shot.xg`` whatever the files call it.
     """
-    reader = spark.read.schema(raw_schema(family, with_file_columns=False))
+    reader = spark.read.schema(raw_schema(family, with_file_columns=False, xg_field=xg_field))
     reader = reader.option("multiLine", True).option("mode", mode)
     paths = [f"{root}/{f}" for f in files] if files is not None else [f"{root}/{JSON_GLOBS[family]}"]
     df = reader.json(paths)
     data_cols = list(df.columns)
+    if family == "events":
+        df = df.withColumn("shot", F.col("shot").cast(raw_schema(family)["shot"].dataType))
     if family == "competitions":
         return df
     return df.select(

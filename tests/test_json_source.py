@@ -6,6 +6,7 @@ import json
 import os
 
 from matchlake.plans.tables import Tables
+from matchlake.sources.raw import read_raw_json
 from tests.fixtures_worked import worked_events, worked_lineups, worked_match_record, worked_tables
 from tests.helpers import rows_of, same_rows
 
@@ -51,3 +52,16 @@ def test_reading_named_event_files_only(spark, scratch_dir):
     assert {r.match_id for r in got.select("match_id").distinct().collect()} == {1}
     assert got.count() == len(rows)
     assert set(got.columns) == set(star.FACT_EVENTS_COLUMNS)
+
+
+def test_expected_goals_under_the_providers_name(spark, scratch_dir):
+    # the made-up worked match again, with a shot's xg under another name
+    rows = [_strip(r) for r in worked_events()]
+    for row in rows:
+        if row["shot"]:
+            row["shot"] = {("provider_xg" if k == "xg" else k): v for k, v in row["shot"].items()}
+    _write(f"{scratch_dir}/events/1.json", rows)
+    events = read_raw_json(spark, scratch_dir, "events", xg_field="provider_xg")
+    want = worked_tables(spark).events
+    assert same_rows(rows_of(events.select("id", "shot.xg")), rows_of(want.select("id", "shot.xg")))
+    assert events.where("shot.xg is not null").count() > 0
