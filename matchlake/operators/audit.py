@@ -11,11 +11,12 @@ from matchlake.functions.columns import match_id_from_file_name, strict_date
 def _file_stats(raw: DataFrame, family: str, id_col: str | None) -> DataFrame:
     """Per file: rows, distinct whole rows, distinct ids and latest modification time.
 
-    Whole rows are grouped first (a hash aggregate with a map-side combine), so
-    repeats collapse before the per-file totals.
+    A 256-bit digest stands for each whole row, so the nested rows themselves
+    are not shuffled. Repeats collapse before the per-file totals.
     """
-    data_cols = [c for c in raw.columns if c != "file_modified"]
-    whole = raw.groupBy(*data_cols, "file_modified").agg(F.count(F.lit(1)).alias("_n"))
+    digest = F.sha2(F.to_json(F.struct(*raw.columns)), 256).alias("_row")
+    keys = ["file_name", "file_modified", *([id_col] if id_col else [])]
+    whole = raw.select(*keys, digest).groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_n"))
     distinct_ids = F.count_distinct(id_col) if id_col else F.lit(None).cast("bigint")
     per_file = whole.groupBy("file_name").agg(
         F.sum("_n").alias("rows"),
