@@ -291,7 +291,8 @@ def cluster_peers(profiles: DataFrame, k: int = 10, small_pairs: int = 250_000)
     cluster and have another id; they are ranked by absolute possession gap,
     NULL gaps last, ties by peer id then team id. Non-NULL gaps are searched
     with widening bands on possession within each cluster; only targets short
-    of ``k`` such peers look at peers whose gap is NULL.
+    of ``k`` such peers look at peers whose gap is NULL. These are ranked by
+    id alone, so the first few ids of each cluster serve all its targets.
     """
     firsts = first_profile_rows(profiles.withColumnRenamed("manager_id", "profile_id")).withColumnRenamed(
         "profile_id", "manager_id"
@@ -323,8 +324,10 @@ def cluster_peers(profiles: DataFrame, k: int = 10, small_pairs: int = 250_000)
     found = near.groupBy("target_id").agg(F.count(F.lit(1)).alias("_found"))
     short = t.join(found, "target_id", "left").where(F.coalesce(F.col("_found"), F.lit(0)) < k)
     null_gap = F.col("t_poss").isNull() | F.col("p_poss").isNull()
+    by_id = Window.partitionBy("p_cluster", F.col("p_poss").isNull()).orderBy("peer_id")
+    few = c.withColumn("_place", F.dense_rank().over(by_id)).where(F.col("_place") <= k + 1)
     extra = (
-        short.join(c, short["t_cluster"] == c["p_cluster"], "inner")
+        short.join(few, short["t_cluster"] == few["p_cluster"], "inner")
         .where((F.col("peer_id") != F.col("target_id")) & null_gap)
         .select("target_id", "peer_id", "p_team_id", F.lit(None).cast("double").alias("possession_gap"))
     )
