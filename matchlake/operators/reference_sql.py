@@ -20,7 +20,7 @@ SQL_ORDER = [
     "team_match_totals", "team_fixtures", "team_match_stats", "player_pass_locations",
     "passing_network", "match_seasons", "player_season_aggregates", "season_overview",
     "possession_trend", "match_comparison", "player_contributions", "network_centrality",
-    "edge_frequency", "match_phase_stats", "xg_timeline", "score_goal_reconciliation", "team_season_stats",
+    "edge_frequency", "match_phase_stats", "xg_timeline", "shot_zones", "score_goal_reconciliation", "team_season_stats",
     "network_features", "team_season_features", "standardize_features", "attach_managers",
     "manager_profile_names", "reference_managers", "manager_seasons",
     "check_event_id_unique", "check_event_not_null", "check_event_match_relationship",

@@ -48,7 +48,10 @@ def renumber_centroids(centroids: list[list[float]]) -> list[int]:
 
 @dataclass(frozen=True)
 class StyleModel:
-    """A fitted style model: the scaler and the renumbered centroids (index = cluster)."""
+    """A fitted style model: the scaler and the renumbered centroids (index = cluster).
+
+    ``cost`` is the within-cluster sum of squares of the fit, NaN for a loaded model.
+    """
 
     scaler: Scaler
     centroids: tuple[tuple[float, ...], ...]
@@ -126,6 +129,41 @@ def fit_style_model(
     return StyleModel(scaler, tuple(renumbered), best_cost)
 
 
+def model_rows(model: StyleModel, features: DataFrame) -> DataFrame:
+    """A fitted model as a table: one row per cluster that holds any of ``features``.
+
+    The centroid is the mean of the cluster's scaled rows; the means and
+    deviations that scale them are the same on every row.
+    """
+    size = len(model.scaler.columns)
+    scaled = model.assign(features).select("cluster", model.scaler.vector().alias("scaled"))
+    rows = scaled.where(F.col("cluster").isNotNull()).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("team_seasons"),
+        F.array(*[F.avg(F.col("scaled")[i]) for i in range(size)]).alias("centroid"),
+    )
+    fitted = [
+        F.array(*[F.lit(value).cast("double") for value in values]).alias(name)
+        for name, values in [("feature_means", model.scaler.means), ("feature_deviations", model.scaler.stds)]
+    ]
+    return rows.select("cluster", style_name(F.col("cluster")).alias("style_name"), "team_seasons", "centroid", *fitted)
+
+
+def model_from_rows(rows: DataFrame) -> StyleModel:
+    """The model that :func:`model_rows` described; without rows it assigns no cluster.
+
+    A cluster number missing from the rows keeps its place but is never the nearest.
+    """
+    saved = {row.cluster: row for row in rows.collect()}  # one row per cluster
+    if not saved:
+        unknown = (None,) * len(STYLE_FEATURES)
+        return StyleModel(Scaler(tuple(STYLE_FEATURES), unknown, unknown), (), 0.0)
+    one = next(iter(saved.values()))
+    nowhere = (float("inf"),) * len(STYLE_FEATURES)
+    centroids = tuple(tuple(saved[i].centroid) if i in saved else nowhere for i in range(max(saved) + 1))
+    scaler = Scaler(tuple(STYLE_FEATURES), tuple(one.feature_means), tuple(one.feature_deviations))
+    return StyleModel(scaler, centroids, float("nan"))
+
+
 def cluster_styles(features: DataFrame, k: int = 4, seed: int = 42, restarts: int = 10) -> DataFrame:
     """Group team-seasons into ``k`` playing styles by k-means, best of ``restarts`` starts."""
     model = fit_style_model(features, k, seed, restarts)

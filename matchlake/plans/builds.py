@@ -19,6 +19,7 @@ from matchlake.sources.raw import event_files_for_matches, read_raw_json
 from matchlake.sources.sinks import TableStore, conform_to, materialize_view, publish_upper_case
 
 STYLE_TABLE = "team_styles"
+STYLE_MODEL = "style_model"
 
 # Star tables in write order: every table is written after the tables it
 # reads (dim_position reads fact_lineups; fact_events reads dim_event_type).
@@ -116,11 +117,14 @@ def team_styles_build(spark: SparkSession, store: TableStore, seed: int = 42) ->
     """Cluster team-seasons into four styles and publish the upper-case style table.
 
     The feature table is stored first so that the ten k-means starts read
-    stored rows rather than recomputing the marts. Returns the stored rows.
+    stored rows rather than recomputing the marts. The fitted model is stored
+    beside the table, so that later refreshes can label team-seasons without
+    refitting. Returns the stored rows of the style table.
     """
     star, feats = style_inputs(spark, store)
     feats = store.write_and_read(spark, feats, "team_season_features")
-    _, table = build_team_styles(star, feats, seed=seed)
+    model, table = build_team_styles(star, feats, seed=seed)
+    store.write(styles.model_rows(model, feats), STYLE_MODEL)
     return publish_upper_case(spark, table, store, STYLE_TABLE)
 
 
@@ -158,12 +162,12 @@ def read_event_subset(raw_events: DataFrame, event_types: DataFrame, match_ids:
 
 
 def read_event_files(
-    spark: SparkSession, json_root: str, match_ids: list[int], event_types: DataFrame
+    spark: SparkSession, json_root: str, match_ids: list[int], event_types: DataFrame, xg_field: str = "xg"
 ) -> DataFrame:
     """Flattened fact rows read from only the named matches' raw JSON event files.
 
     The scan opens just ``events/<id>.json`` for each id, so a test or a
     repair run touches a few files instead of listing the whole folder.
     """
-    raw = read_raw_json(spark, json_root, "events", files=event_files_for_matches(match_ids))
+    raw = read_raw_json(spark, json_root, "events", files=event_files_for_matches(match_ids), xg_field=xg_field)
     return fact_events(raw, event_types)

@@ -184,6 +184,11 @@ def xg_timeline(spark: SparkSession, root: str) -> DataFrame:
     return reports.xg_timeline(t.distinct_events, t.dim_event_type)
 
 
+def shot_zones(spark: SparkSession, root: str) -> DataFrame:
+    t = model(spark, root)
+    return reports.shot_zones(t.distinct_events, t.dim_event_type, t.dim_match)
+
+
 def score_goal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = model(spark, root)
     return reports.score_goal_reconciliation(t.stg_matches, t.distinct_events, t.dim_event_type)
@@ -239,9 +244,19 @@ def attach_managers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_styles(spark: SparkSession, root: str) -> DataFrame:
+    """Label team-seasons with the model that the last style build stored, without refitting."""
+    store = warehouse(spark)
+    builds.star_schema_load(spark, model(spark, root), store)
+    builds.marts_build(spark, store)
+    builds.team_styles_build(spark, store)
+    fitted = styles.model_from_rows(store.read(spark, builds.STYLE_MODEL))
+    return styles.assign_styles(fitted, store.read(spark, "team_season_features"))
+
+
+def style_model_save(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the playing-style model, store it and return the stored rows."""
     feats = cut(season_features(model(spark, root)))
-    fitted = styles.fit_style_model(feats)
-    return styles.assign_styles(fitted, feats)
+    return saved(spark, styles.model_rows(styles.fit_style_model(feats), feats), builds.STYLE_MODEL)
 
 
 def style_table(spark: SparkSession, root: str) -> DataFrame:
@@ -259,8 +274,16 @@ def manager_profiles(spark: SparkSession, root: str) -> DataFrame:
     return similarity.manager_profiles(style_table(spark, root))
 
 
+def _unstyled_table(spark: SparkSession, root: str) -> DataFrame:
+    """The style table without styles: the neighbour search compares features only."""
+    t = model(spark, root)
+    feats = cut(season_features(t))
+    managers = styles.attach_managers(feats, t.dim_match, t.dim_manager)
+    return styles.team_styles(styles.label_styles(feats.withColumn("cluster", F.lit(None).cast("int"))), managers)
+
+
 def _profiles(spark: SparkSession, root: str) -> DataFrame:
-    return cut(similarity.manager_profiles(style_table(spark, root)))
+    return cut(similarity.manager_profiles(cut(_unstyled_table(spark, root))))
 
 
 def reference_managers(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +295,7 @@ def manager_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def target_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return similarity.target_profiles(_profiles(spark, root))
+    return similarity.target_profiles(cut(similarity.manager_profiles(style_table(spark, root))))
 
 
 def nearest_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +323,7 @@ def feature_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comparison_matrix(spark: SparkSession, root: str) -> DataFrame:
-    built = similarity.build_manager_profiles(style_table(spark, root))
+    built = similarity.build_manager_profiles(cut(_unstyled_table(spark, root)))
     rows = cut(built.rows)
     built = similarity.ManagerProfiles(rows, built.scaler)
     similar = similarity.similar_managers(similarity.nearest_profiles(built.profiles))

@@ -79,14 +79,14 @@ class Tables:
         )
 
     @classmethod
-    def from_json(cls, spark: SparkSession, root: str) -> Tables:
-        """Raw multi-line JSON files below ``root``."""
+    def from_json(cls, spark: SparkSession, root: str, xg_field: str = "xg") -> Tables:
+        """Raw multi-line JSON files below ``root``; ``xg_field`` names a shot's expected goals in them."""
         return cls(
             spark,
             competitions=read_raw_json(spark, root, "competitions"),
             matches=read_raw_json(spark, root, "matches"),
             lineups=read_raw_json(spark, root, "lineups"),
-            events=read_raw_json(spark, root, "events"),
+            events=read_raw_json(spark, root, "events", xg_field=xg_field),
         )
 
     @classmethod

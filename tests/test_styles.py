@@ -62,3 +62,27 @@ def test_fewer_rows_than_k(spark):
 def test_renumber_rule():
     cents = [[0.0, 0, 0, 0, 5.0, 0, 0], [2.0, 0, 0, 0, 0, 0, 0], [-3.0, 0, 0, 0, 0, 0, 0], [1.0, 0, 0, 0, 1.0, 0, 0]]
     assert styles.renumber_centroids(cents) == [0, 3, 1, 2]
+
+
+def test_saved_model_labels_other_rows(spark, scratch_dir):
+    feats, rows = _features(spark)
+    fitted = styles.fit_style_model(feats)
+    styles.model_rows(fitted, feats).write.parquet(f"{scratch_dir}/model")
+    stored = spark.read.parquet(f"{scratch_dir}/model")
+    assert sum(r.team_seasons for r in stored.collect()) == len(rows)
+    loaded = styles.model_from_rows(stored)
+    own = {r.team_id: r.cluster for r in fitted.assign(feats).collect()}
+    assert {r.team_id: r.cluster for r in loaded.assign(feats).collect()} == own
+    # a made-up new team-season, far out on possession only
+    new = spark.createDataFrame([(9, "New", "2022/2023", 90.0, *rows[12][4:])], feats.schema)
+    got = styles.assign_styles(loaded, new).first()
+    scaled = [(v - m) / s if s else 0.0 for v, m, s in zip([90.0, *rows[12][4:]], loaded.scaler.means, loaded.scaler.stds)]
+    assert (got.cluster, got.style_name) == (3, "High-Possession Dominators")
+    assert math.isclose(got.distance, math.dist(scaled, loaded.centroids[3]), rel_tol=1e-9)
+
+
+def test_model_without_rows_assigns_nothing(spark):
+    feats, _ = _features(spark)
+    none = feats.limit(0)
+    loaded = styles.model_from_rows(styles.model_rows(styles.fit_style_model(none), none))
+    assert {r.cluster for r in styles.assign_styles(loaded, feats).collect()} == {None}
