@@ -35,6 +35,7 @@ SKIPPABLE = 0x184D2A50  # first of the magic numbers for skippable frames
 SEEK_TABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1  # ends every file in the seekable format
 FOOTER = struct.Struct("<IBI")
+WORDS = 600_000  # words remembered per worker
 SEPARATORS = "[\x1c-\x1f]"  # white space when splitting, but not to tokenizers
 SPECIAL = re.compile("[\u0130\u03a3]")  # letters whose lower case depends on more than themselves
 
@@ -74,7 +75,7 @@ def _words(path: str) -> WordIds:
             letters = letters.encode().decode("latin-1").translate(_byte_letters())
         return array("I", [piece.id for piece in merges.tokenize(letters)]).tobytes()
 
-    stems, tails = Recent(merged), Recent(whole)
+    stems, tails = Recent(merged, WORDS), Recent(whole)
 
     def ids_of(word: str) -> bytes:
         stem = word.rstrip(".,")
@@ -82,7 +83,7 @@ def _words(path: str) -> WordIds:
             return whole(word)
         return stems[unicodedata.normalize("NFC", stem).lower()] + tails[word[len(stem) :]]
 
-    return WordIds(ids_of)
+    return WordIds(ids_of, WORDS)
 
 
 def encode(texts: pa.Array, tokenizer: str) -> list[bytes]:
