@@ -4,8 +4,9 @@ Characters are embedded by shared random walks: all texts use the same random
 table, which says for each step and character whether the walk moves on. Two
 walks over strings that differ by a few insertions or deletions fall into
 step again, so a small edit distance becomes a small Hamming distance of the
-characters they pass. Walks start at word beginnings picked by the letters
-that follow, so an edit disturbs only the walks that touch it. Each band
+characters they pass. Every stretch of ``REACH`` characters holds the start of
+a walk, picked by the characters that follow it, so walks cover texts with and
+without spaces alike and an edit disturbs only the walks near it. Each band
 samples a few steps of every walk, and the fingerprint keeps, for each of the
 band's bins, eight bits of the smallest sample hashed into it. Two texts
 share about as many bins as they share text.
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from matchlake.llm.common import slices
 
 STEPS = 32  # steps of a walk; it passes about half as many characters
+REACH = 8  # characters of a text within which at least one walk starts; a power of two
+WALKS = 500_000  # walks followed at once
 BANDS, BINS, SAMPLED = 4, 32, 10  # bands, bins in each, steps sampled by each
 CHUNK = 4_000_000  # characters embedded at once, or one text if it is longer
 RNG = np.random.default_rng(20_24)
@@ -45,30 +48,56 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros((0, BANDS * BINS), dtype=np.uint8)
 
 
+def _starts(symbols: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Places whose next four symbols have the least hash of some stretch of ``REACH`` places inside a text."""
+    ahead = np.zeros(len(symbols), dtype=np.uint32)
+    for i in range(4):
+        ahead[: len(symbols) - i] |= symbols[i:].astype(np.uint32) << np.uint32(8 * i)
+    ahead *= np.uint32(0x85EBCA6B)
+    ahead ^= ahead >> np.uint32(15)
+    ahead *= np.uint32(0xC2B2AE35)
+    rank = np.where(inside, ahead | np.uint32(1), np.uint32(0))  # stretches that leave a text have the least rank 0
+    least, width = rank, 1
+    while width < REACH:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    most, width = np.pad(least, REACH - 1), 1
+    while width < REACH:
+        most = np.maximum(most[:-width], most[width:])
+        width *= 2
+    return inside & (rank == most)
+
+
 def _embed(texts: list[str]) -> np.ndarray:
     gap = "\0" * STEPS
     codes = np.frombuffer((gap + gap.join(texts) + gap).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    first = np.cumsum([STEPS] + [len(text) + STEPS for text in texts])[:-1]
+    lengths = np.array([len(text) for text in texts])
+    first = np.cumsum(np.concatenate([[STEPS], lengths + STEPS]))[:-1]
     symbols = ((codes * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
-    blank = codes <= 32
-    starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
-    owner = np.searchsorted(first, starts, side="right") - 1
-    opening = np.concatenate([[True], owner[1:] != owner[:-1]]) if len(owner) else np.zeros(0, dtype=bool)
-    picked = (symbols[starts] ^ symbols[starts + 1] ^ symbols[starts + 2] ^ symbols[starts + 3]) & 1 == 0
-    at, owner = starts[picked | opening], owner[picked | opening]
+    inside = np.repeat(np.arange(2 * len(texts) + 1) % 2 == 1, np.append(np.stack([np.full(len(texts), STEPS), lengths], axis=1), STEPS))
+    picked = _starts(symbols, inside)
+    picked[first[lengths > 0]] = True
+    starts = np.flatnonzero(picked)
+    least = np.full(len(texts) * BANDS * BINS, np.iinfo(np.uint64).max, dtype=np.uint64)
+    for i in range(0, len(starts), WALKS):
+        at = starts[i : i + WALKS]
+        _walk(symbols, at, np.searchsorted(first, at, side="right") - 1, least)
+    empty = least == np.iinfo(np.uint64).max
+    return np.where(empty, 0, (least >> np.uint64(8)) % np.uint64(255) + np.uint64(1)).astype(np.uint8).reshape(len(texts), -1)
+
+
+def _walk(symbols: np.ndarray, at: np.ndarray, owner: np.ndarray, least: np.ndarray) -> None:
+    """Follow the walks that start ``at`` these places and keep the smallest samples of their texts in ``least``."""
     keys = [np.full(len(at), band + 1, dtype=np.uint64) for band in range(BANDS)]
     for step in range(STEPS):
         passed = symbols[at]
         for band in np.flatnonzero(SAMPLES[:, step]):
             keys[band] = (keys[band] ^ passed) * ODD
         at = at + MOVES[step][passed]
-    least = np.full(len(texts) * BANDS * BINS, np.iinfo(np.uint64).max, dtype=np.uint64)
     for band, key in enumerate(keys):
         key = (key ^ key >> np.uint64(32)) * ODD
         place = (owner * BANDS + band) * BINS + (key >> np.uint64(59)).astype(np.int64)
         np.minimum.at(least, place, key << np.uint64(5))
-    empty = least == np.iinfo(np.uint64).max
-    return np.where(empty, 0, (least >> np.uint64(8)) % np.uint64(255) + np.uint64(1)).astype(np.uint8).reshape(len(texts), -1)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -81,6 +81,24 @@ def test_edit_fingerprints_follow_shared_text():
     assert editprint.likeness(prints[5:6], prints[6:7]) == [1.0]
 
 
+@pytest.mark.parametrize("letters", ["".join(map(chr, range(0x4E00, 0x5200))), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"])
+def test_edit_fingerprints_cover_texts_without_spaces(letters):
+    rng = random.Random(4)
+    opening, one, two = ("".join(rng.choices(letters, k=k)) for k in (40, 3000, 3000))
+    texts = [opening + one, opening + two, opening + one[:1500] + two[1500:], opening + one[:900] + "x" + one[900:], opening + one[:-300] + two[-300:]]
+    prints = editprint.fingerprints(texts)
+    near = editprint.likeness(np.repeat(prints[:1], 5, axis=0), prints)
+    assert near[1] < 0.1 and 0.3 < near[2] < 0.7 and near[3] > 0.9 and 0.75 < near[4] < 1
+    assert (prints > 0).all()
+
+
+def test_walks_start_in_every_stretch_of_a_text():
+    for text in ("a" * 100, "ab" * 50, "".join(random.Random(6).choices("abc \n", k=5000))):
+        symbols = np.frombuffer(f"\0\0\0\0{text}\0\0\0\0".encode(), dtype=np.uint8)
+        at = np.flatnonzero(editprint._starts(symbols, symbols > 0))
+        assert np.diff([3, *at, len(text) + 4]).max() <= editprint.REACH
+
+
 def test_main_text_leaves_out_the_rest():
     body = "<p>First &amp; long   paragraph of the story.</p><p>Second<br>one, <b>bold</b>er.</p>"
     around = (
