@@ -21,7 +21,8 @@ from matchlake.llm.common import free_name, stored
 
 REPEATS = 3  # a document is taken at most this often
 BITS = 12  # a draw's interval is split into 2 ** BITS at a time
-LAST = 64  # documents next to a cut that are tried one by one
+LAST = 64  # documents behind a cut that are tried one by one before the next cut
+PARTS = "spans array<struct<start: long, end: long, most: long>>, more array<long>"  # see _cuts
 
 
 def words(text: Column) -> Column:
@@ -92,53 +93,91 @@ def plan_flow(patterns: dict[str, tuple[list, int]], quotas: dict[str | None, in
     return {p: sum(edges[i ^ 1][1] for i in leaving["start"] if edges[i][0] == ("pattern", p)) for p in patterns}
 
 
-def _cuts(rows: DataFrame, needed: dict[str, int]) -> dict[str, tuple[int, list[int]]]:
-    """Per pattern: take every draw below the first number, and the listed draws beyond it.
+def _cuts(rows: DataFrame, needed: dict[str, int]) -> dict[str, tuple[list[tuple[int, int, int]], list[int]]]:
+    """Per pattern: spans of draws (start, end, largest size taken) and single draws that give the needed words.
+
+    Documents are taken in order of their draw. One that is larger than what
+    is still needed is set aside, and the search goes on behind it among all
+    that fit, until none does.
+    """
+    low, rest, open_ = dict.fromkeys(needed, 0), dict(needed), set(needed)
+    spans: dict[str, list[tuple[int, int, int]]] = {pattern: [] for pattern in needed}
+    more: dict[str, list[int]] = {pattern: [] for pattern in needed}
+    while open_:
+        for pattern, (end, left) in _cut(rows, {p: (low[p], rest[p]) for p in open_}).items():
+            spans[pattern].append((low[pattern], end, rest[pattern]))
+            low[pattern], rest[pattern] = end, left
+        tried = _fitting(rows, {p: (low[p], rest[p]) for p in open_})
+        near = tried.withColumn("place", F.row_number().over(Window.partitionBy("pattern").orderBy("draw"))).where(F.col("place") <= LAST)
+        seen = dict.fromkeys(open_, 0)
+        for row in near.orderBy("pattern", "draw").collect():
+            seen[row.pattern] += 1
+            low[row.pattern] = row.draw + 1
+            if row["size"] <= rest[row.pattern]:
+                rest[row.pattern] -= row["size"]
+                more[row.pattern].append(row.draw)
+        open_ = {p for p in open_ if seen[p] == LAST and rest[p]}
+    short = {p: (0, 2 * rest[p] - 1) for p in needed if rest[p]}
+    if short:  # one more document, where that comes nearer
+        planned = rows.sparkSession.createDataFrame([(p, spans[p], more[p]) for p in short], f"pattern string, {PARTS}")
+        others = rows.join(F.broadcast(planned), "pattern").where(~_in_part(F.col("draw"), F.col("size")))
+        least = _fitting(others.select(rows.columns), short).groupBy("pattern").agg(F.min(F.struct("size", "draw")).alias("least"))
+        for row in least.collect():
+            more[row.pattern].append(row.least.draw)
+    return {pattern: (spans[pattern], more[pattern]) for pattern in needed}
+
+
+def _from(rows: DataFrame, starts: dict[str, tuple[int, int]]) -> DataFrame:
+    """The rows of each pattern from a draw (``low``) on whose size is at most ``most``."""
+    edges = rows.sparkSession.createDataFrame([(p, *start) for p, start in starts.items()], "pattern string, low long, most long")
+    inside = rows.join(F.broadcast(edges), "pattern")  # one row per pattern, made from driver memory
+    return inside.where((F.col("draw") >= F.col("low")) & (F.col("size") > 0) & (F.col("size") <= F.col("most")))
+
+
+def _fitting(rows: DataFrame, starts: dict[str, tuple[int, int]]) -> DataFrame:
+    """The draws of :func:`_from` with the size of all rows that share one, which are taken together."""
+    sums = _from(rows, starts).groupBy("pattern", "draw", "most").agg(F.sum("size").alias("size"))
+    return sums.where(F.col("size") <= F.col("most"))
+
+
+def _cut(rows: DataFrame, starts: dict[str, tuple[int, int]]) -> dict[str, tuple[int, int]]:
+    """Per pattern: a draw up to which all rows of :func:`_from` are needed, and the words needed beyond it.
 
     Sizes are summed per interval of the draw; the interval in which a
     pattern reaches what it needs is split until few documents lie in it.
     """
     spark = rows.sparkSession
-    low, open_ = dict.fromkeys(needed, 0), set(needed)
-    rest, shift = dict(needed), 62
+    low, rest = ({p: start[i] for p, start in starts.items()} for i in range(2))
+    open_, shift = set(starts), 62
     while open_ and shift > 0:
         shift = max(shift - BITS, 0)
-        edges = spark.createDataFrame([(p, low[p]) for p in open_], "pattern string, low long")
-        inside = rows.join(F.broadcast(edges), "pattern")  # one row per pattern, made from driver memory
-        bin_ = F.shiftright(F.col("draw") - F.col("low"), shift)
-        inside = inside.withColumn("bin", bin_).where((F.col("bin") >= 0) & (F.col("bin") < 1 << BITS))
+        inside = _from(rows, {p: (low[p], starts[p][1]) for p in open_})
+        inside = inside.withColumn("bin", F.shiftright(F.col("draw") - F.col("low"), shift)).where(F.col("bin") < 1 << BITS)
         sums = inside.groupBy("pattern", "bin").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
         order = Window.partitionBy("pattern").orderBy("bin")
         sums = sums.withColumn("before", F.sum("size").over(order) - F.col("size"))
         sums = sums.join(F.broadcast(spark.createDataFrame([(p, rest[p]) for p in open_], "pattern string, rest long")), "pattern")
         at = sums.where("before <= rest and before + size > rest").groupBy("pattern").agg(F.min(F.struct("bin", "before", "n")).alias("at"))
-        crossed = {row.pattern: row["at"] for row in at.collect()}
+        total = sums.groupBy("pattern").agg(F.sum("size").alias("total"))
+        crossed = {row.pattern: row for row in total.join(at, "pattern", "left").collect()}
         for pattern in list(open_):
-            if pattern not in crossed:  # all of it is needed
+            found = crossed.get(pattern)
+            if found is None or found["at"] is None:  # all of it is needed
                 low[pattern] = 1 << 62
+                rest[pattern] -= found.total if found else 0
                 open_.discard(pattern)
                 continue
-            low[pattern] += crossed[pattern].bin << shift
-            rest[pattern] -= crossed[pattern].before
-            if crossed[pattern].n <= LAST:
+            low[pattern] += found["at"].bin << shift
+            rest[pattern] -= found["at"].before
+            if found["at"].n <= LAST:
                 open_.discard(pattern)
-    edges = spark.createDataFrame([(p, low[p]) for p in needed], "pattern string, low long")
-    order = Window.partitionBy("pattern").orderBy("draw", "size")
-    near = rows.join(F.broadcast(edges), "pattern").where("draw >= low and size > 0")
-    near = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LAST)
-    near = near.groupBy("pattern", "draw").agg(F.sum("size").alias("size"))
-    more: dict[str, list[int]] = {pattern: [] for pattern in needed}
-    left: dict[str, list[tuple[int, int]]] = {pattern: [] for pattern in needed}
-    for row in near.orderBy("pattern", "draw").collect():
-        if row["size"] <= rest[row.pattern]:
-            rest[row.pattern] -= row["size"]
-            more[row.pattern].append(row.draw)
-        else:
-            left[row.pattern].append((row["size"], row.draw))
-    for pattern, others in left.items():  # one more document, where that comes nearer
-        if others and min(others)[0] < 2 * rest[pattern]:
-            more[pattern].append(min(others)[1])
-    return {pattern: (low[pattern], more[pattern]) for pattern in needed}
+    return {pattern: (low[pattern], rest[pattern]) for pattern in starts}
+
+
+def _in_part(drawn: Column, size: Column, prefix: str = "") -> Column:
+    """Whether the planned part of a round takes a document."""
+    inside = F.exists(f"{prefix}spans", lambda s: (drawn >= s["start"]) & (drawn < s["end"]) & (size <= s["most"]))
+    return inside | F.array_contains(f"{prefix}more", drawn)
 
 
 def members(sources: Column) -> Column:
@@ -174,24 +213,24 @@ def plan(measured: DataFrame, quotas: dict[str | None, float]) -> DataFrame:
     """How often to take the documents of each membership pattern, so that sources reach their ``quotas``.
 
     One row per pattern: ``whole`` rounds of all its documents, and one more
-    of those whose draw lies below ``low`` or is listed in ``more``.
+    of those that fit one of the ``spans`` or whose draw is listed in ``more``.
     """
     totals, _ = source_sizes(measured)
     flow = plan_flow({p: (json.loads(p), n) for p, n in totals.items()}, {s: round(q) for s, q in quotas.items()})
     parts = {p: flow[p] % n for p, n in totals.items() if n and flow[p] % n}
     cuts = _cuts(measured, parts) if parts else {}
-    rows = [(p, flow[p] // n if n else 1, *cuts.get(p, (0, []))) for p, n in totals.items()]
-    return measured.sparkSession.createDataFrame(rows, "pattern string, whole int, low long, more array<long>")
+    rows = [(p, flow[p] // n if n else 1, *cuts.get(p, ([], []))) for p, n in totals.items()]
+    return measured.sparkSession.createDataFrame(rows, f"pattern string, whole int, {PARTS}")
 
 
-def copies(rows: DataFrame, planned: DataFrame, pattern: Column, drawn: Column, name: str = "copies") -> DataFrame:
+def copies(rows: DataFrame, planned: DataFrame, pattern: Column, drawn: Column, size: Column, name: str = "copies") -> DataFrame:
     """``rows`` with the number of times that the mix takes each of them (0 to ``REPEATS``).
 
     The plan has one row per membership pattern and comes from the driver's
     memory, so it is broadcast.
     """
     planned = planned.select([F.col(c).alias(f"{name}_{c}") for c in planned.columns])
-    extra = (drawn < F.col(f"{name}_low")) | F.array_contains(f"{name}_more", drawn)
+    extra = _in_part(drawn, size, f"{name}_")
     joined = rows.join(F.broadcast(planned), pattern == F.col(f"{name}_pattern"), "left")
     return joined.withColumn(name, F.col(f"{name}_whole") + extra.cast("int")).drop(*planned.columns)
 
@@ -203,6 +242,7 @@ def mixed(docs: DataFrame, sources: Column, quotas_of, seed: int = 0) -> DataFra
     """
     measured = measure(docs, sources, seed)
     planned = plan(measured, quotas_of(source_sizes(measured)[1]))
-    name = free_name(docs, "copies")
-    rows = copies(docs, planned, members(sources), draw(docs, seed), name)
+    name, size = free_name(docs, "copies"), free_name(docs, "size")
+    rows = docs.withColumn(size, words(docs["text"]))
+    rows = copies(rows, planned, members(sources), draw(docs, seed), F.col(size), name).drop(size)
     return rows.withColumn(name, F.explode(F.array_repeat(F.lit(1), F.col(name)))).drop(name)

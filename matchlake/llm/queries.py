@@ -90,7 +90,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     names = [(None if s is None else s, sizes[s], quotas[s]) for s in sizes]
     known = spark.createDataFrame(names, "source string, source_size long, target double")
     known = known.select(mixing.members(F.array("source")).alias("pattern"), "source_size", "target")
-    rows = mixing.copies(measured, mixing.plan(measured, quotas), F.col("pattern"), F.col("draw"))
+    rows = mixing.copies(measured, mixing.plan(measured, quotas), F.col("pattern"), F.col("draw"), F.col("size"))
     rows = rows.join(F.broadcast(known), "pattern", "left")
     return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 

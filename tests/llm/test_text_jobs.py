@@ -87,6 +87,18 @@ def test_mix_meets_targets_and_repeats_rows(docs):
     assert mix.groupBy("doc_id", "text").count().agg(F.max("count")).first()[0] <= 6  # one row comes twice
 
 
+def test_mix_fills_the_gap_before_a_long_document(spark):
+    """Long documents lie at the cut; many small ones behind them must fill what they leave."""
+    rows = [("a", 200, i * 10**12) for i in range(1000)] + [("a", 100_000, 500 * 10**12 + 1), ("b", 7, 5), ("b", 9, 6)]
+    rows += [("c", 5000 - i, i) for i in range(300)] + [("c", 1, 1000 + i) for i in range(3000)]
+    measured = spark.createDataFrame(rows, "pattern string, size long, draw long")
+    measured = measured.withColumn("pattern", F.concat(F.lit('["'), "pattern", F.lit('"]')))
+    planned = mixing.plan(measured, {"a": 150_000, "b": 10, "c": 7400})
+    taken = mixing.copies(measured, planned, F.col("pattern"), F.col("draw"), F.col("size"))
+    found = {r.pattern: r.n for r in taken.groupBy("pattern").agg(F.sum(F.col("size") * F.col("copies")).alias("n")).collect()}
+    assert found == {'["a"]': 150_000, '["b"]': 7, '["c"]': 7400}
+
+
 def test_following_document_is_found_across_ranges(docs):
     found = {row.doc_id: row for row in editprint.compare_with_next(docs).collect()}
     assert len(found) == 41 and editprint.compare_with_next(docs).count() == docs.count()
