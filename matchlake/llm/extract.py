@@ -4,8 +4,9 @@ Markup is stripped first: tags go, block elements end a line, and what is
 never part of an article (menus, page headers and footers, sidebars, notices,
 adverts, forms, scripts, reader comments) leaves a gap of blank lines. The
 text lengths of the lines are then summed over a sliding window. The text
-surges where a window starts to carry enough and dives where it runs empty;
-what lies between these points is the article.
+surges where a window carries more text outside links than in them and dives
+where it runs empty. A stretch without a surge is a list of links; all others
+are the article, however short they are beside the rest of the page.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines per window, and blank lines left by a gap
-SURGE = 0.2  # a stretch needs a window with this share of the fullest window's text
+SURGE = 0.5  # a stretch needs a window with more than this share of its own text outside links
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -28,7 +29,7 @@ MARKUP = re.compile(
     re.I | re.S,
 )
 INLINE = set("a abbr acronym b bdi bdo big cite code data dfn del em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-NEVER = set("head nav aside footer form menu dialog button".split())
+NEVER = set("head title nav aside footer form menu dialog button".split())
 CONTAINERS = set("div section ul ol dl table header article details span p".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 UNWANTED = set(
@@ -51,25 +52,31 @@ def _unwanted(name: str, attributes: str, inside: bool) -> bool:
     return bool(words & (READERS if name == "article" else UNWANTED))
 
 
-def lines(html: str) -> list[str]:
-    """The page's lines of text. Blank lines mark gaps; with article elements, only their lines count."""
-    found: list[tuple[bool, str]] = []
+def lines(html: str) -> list[tuple[str, int]]:
+    """The page's lines of text and how many of their characters are not links. Blank lines mark gaps; with article elements, only their lines count."""
+    found: list[tuple[bool, str, int]] = []
     text: list[str] = []
+    links: list[str] = []
     at, articles, tagged = 0, 0, False
-    skipped, depth = "", 0
+    skipped, depth, linked = "", 0, False
 
     def close_line(gap: bool = False) -> None:
-        words = " ".join(entities.unescape("".join(text)).split())
+        nonlocal linked
+        words, targets = (" ".join(entities.unescape("".join(parts)).split()) for parts in (text, links))
         text.clear()
+        links.clear()
+        linked = False  # a link that is never closed ends with its line
         if words:
-            found.append((articles > 0, words))
+            found.append((articles > 0, words, len(words) if articles else len(words) - len(targets)))
         if gap and not articles:
-            found.extend([(False, "")] * WINDOW)
+            found.extend([(False, "", 0)] * WINDOW)
 
     lower = html.lower()
     for match in MARKUP.finditer(html):
         if not skipped:
             text.append(html[at : match.start()])
+            if linked:
+                links.append(text[-1])
         at = match.end()
         name = (match["name"] or "").lower()
         if skipped:
@@ -78,6 +85,8 @@ def lines(html: str) -> list[str]:
                 if not depth:
                     skipped = ""
             continue
+        if name == "a":
+            linked = not match["end"] and "href" in match["attributes"].lower()
         if not name or name in INLINE and not (name == "span" and match["attributes"]):
             continue
         if not match["end"] and _unwanted(name, match["attributes"], articles > 0):
@@ -94,22 +103,21 @@ def lines(html: str) -> list[str]:
     if not skipped:
         text.append(html[at:])
     close_line()
-    return [words for inside, words in found if inside or not tagged]
+    return [(words, plain) for inside, words, plain in found if inside or not tagged]
 
 
 def main_text(html: str | None) -> str:
     """The article of a whole page, its blocks joined by single spaces; empty for null or a page without text."""
     page = lines(html or "")
-    lengths = [len(words) for words in page] + [0] * WINDOW
-    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(page))]
-    fullest, kept, start = max(sums, default=0), [], 0
+    sums = [[sum(column) for column in zip(*((len(words), plain) for words, plain in page[i : i + WINDOW]))] for i in range(len(page))]
+    kept, start = [], 0
     while start < len(page):
-        if not sums[start]:
+        if not sums[start][0]:
             start += 1
             continue
-        dive = next((i for i in range(start, len(page)) if not sums[i]), len(page))
-        if max(sums[start:dive]) >= SURGE * fullest:
-            kept += [words for words in page[start:dive] if words]
+        dive = next((i for i in range(start, len(page)) if not sums[i][0]), len(page))
+        if any(plain > SURGE * size for size, plain in sums[start:dive]):
+            kept += [words for words, _ in page[start:dive] if words]
         start = dive
     return " ".join(kept)
 

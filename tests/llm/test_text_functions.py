@@ -111,6 +111,13 @@ def test_main_text_leaves_out_the_rest():
     assert extract.main_text(None) == extract.main_text("") == extract.main_text("<script>var a='<p>';</script>") == ""
 
 
+def test_main_text_keeps_short_parts_between_adverts():
+    long, advert = "A long paragraph. " * 300, "<div class='ad'>Buy now, it is cheap</div>"
+    menu = "<div><a href='/'>Home</a></div><div><a href='/n'>News</a></div>"
+    page = f"{menu}{advert}<h1>Title</h1>{advert}<p>{long}</p>{advert}<p>A short <a href='/e'>end</a>.</p>"
+    assert extract.main_text(page) == f"Title {long}A short end."
+
+
 def test_flow_prefers_fewer_repeats_and_meets_quotas():
     patterns = {"a": (["a"], 100), "ab": (["a", "b"], 100), "b": (["b"], 10)}
     assert mixing.plan_flow(patterns, {"a": 100, "b": 110}) == {"a": 100, "ab": 100, "b": 10}
