@@ -6,7 +6,9 @@ adverts, forms, scripts, reader comments) leaves a gap of blank lines. The
 text lengths of the lines are then summed over a sliding window. The text
 surges where a window carries more text outside links than in them and dives
 where it runs empty. A stretch without a surge is a list of links; all others
-are the article, however short they are beside the rest of the page.
+are the article, however short they are beside the rest of the page. Article
+elements are a hint only: they are stretches of their own, and their links
+count as text.
 """
 
 from __future__ import annotations
@@ -53,11 +55,11 @@ def _unwanted(name: str, attributes: str, inside: bool) -> bool:
 
 
 def lines(html: str) -> list[tuple[str, int]]:
-    """The page's lines of text and how many of their characters are not links. Blank lines mark gaps; with article elements, only their lines count."""
-    found: list[tuple[bool, str, int]] = []
+    """The page's lines of text and how many of their characters are not links. Blank lines mark gaps."""
+    found: list[tuple[str, int]] = []
     text: list[str] = []
     links: list[str] = []
-    at, articles, tagged = 0, 0, False
+    at, articles = 0, 0
     skipped, depth, linked = "", 0, False
 
     def close_line(gap: bool = False) -> None:
@@ -67,9 +69,9 @@ def lines(html: str) -> list[tuple[str, int]]:
         links.clear()
         linked = False  # a link that is never closed ends with its line
         if words:
-            found.append((articles > 0, words, len(words) if articles else len(words) - len(targets)))
-        if gap and not articles:
-            found.extend([(False, "", 0)] * WINDOW)
+            found.append((words, len(words) if articles else len(words) - len(targets)))
+        if gap:
+            found.extend([("", 0)] * WINDOW)
 
     lower = html.lower()
     for match in MARKUP.finditer(html):
@@ -96,14 +98,13 @@ def lines(html: str) -> list[tuple[str, int]]:
             continue
         if name == "span":
             continue
-        close_line()
+        close_line(gap=name in ("article", "main"))
         if name in ("article", "main"):
             articles = max(articles + (-1 if match["end"] else 1), 0)
-            tagged = True
     if not skipped:
         text.append(html[at:])
     close_line()
-    return [(words, plain) for inside, words, plain in found if inside or not tagged]
+    return found
 
 
 def main_text(html: str | None) -> str:

@@ -118,6 +118,13 @@ def test_main_text_keeps_short_parts_between_adverts():
     assert extract.main_text(page) == f"Title {long}A short end."
 
 
+def test_main_text_finds_a_story_outside_article_elements():
+    teasers = "<article><h2><a href='/1'>Another story</a></h2></article><article><h2>One more</h2></article>"
+    menu = "<div><a href='/'>Home</a></div><div><a href='/n'>News</a></div>"
+    found = extract.main_text(f"{menu}{teasers}<div><h1>Title</h1><p>The story itself.</p></div>")
+    assert found == "Another story One more Title The story itself."
+
+
 def test_flow_prefers_fewer_repeats_and_meets_quotas():
     patterns = {"a": (["a"], 100), "ab": (["a", "b"], 100), "b": (["b"], 10)}
     assert mixing.plan_flow(patterns, {"a": 100, "b": 110}) == {"a": 100, "ab": 100, "b": 10}
