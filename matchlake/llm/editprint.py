@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.common import slices
+from matchlake.llm.common import slices, stored
 
 STEPS = 32  # steps of a walk; it passes about half as many characters
 REACH = 8  # characters of a text within which at least one walk starts; a power of two
@@ -33,6 +33,8 @@ RNG = np.random.default_rng(20_24)
 MOVES = RNG.integers(0, 2, (STEPS, 256), dtype=np.int64)
 SAMPLES = np.array([np.isin(np.arange(STEPS), RNG.permutation(STEPS)[:SAMPLED]) for _ in range(BANDS)])
 ODD = np.uint64(0x9E3779B97F4A7C15)
+KEYS = np.array([RNG.permutation(BANDS * BINS)[:4] for _ in range(64)])  # bins that make up each key of a text
+BLOCK = 1000  # texts with the same key that are paired in one task
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
@@ -107,6 +109,52 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(either > 0, 2 * overlap / (1 + overlap), 1.0)
 
 
+def _keys(prints: np.ndarray) -> np.ndarray:
+    """One row of ``len(KEYS)`` numbers per fingerprint; an empty bin counts as the next one that is not."""
+    size = prints.shape[1]
+    twice = np.where(np.tile(prints > 0, 2), np.arange(2 * size), 2 * size - 1)
+    following = np.minimum.accumulate(twice[:, ::-1], axis=1)[:, ::-1][:, :size] % size
+    sampled = np.take_along_axis(prints, following, axis=1)[:, KEYS].astype(np.int64)
+    return sampled @ (1 << np.arange(0, 32, 8)) + (np.arange(len(KEYS)) << 32)
+
+
+def near_copies(docs: DataFrame, most: float = 0.02) -> DataFrame:
+    """Pairs of different texts that are few edits apart: doc_id, near_id and edits.
+
+    ``most`` is the largest edit distance, as a share of the longer text. An
+    id is the smallest of the documents with that text. Texts are compared
+    where one of their keys, samples of the fingerprint, is equal; two texts
+    that share two thirds of their walks miss each other about once in a
+    million, but texts of a few words have too few walks to be found surely.
+
+    Texts with the same key are dealt into blocks, and each two blocks meet in
+    a group of their own, so a key that many texts share is spread over tasks
+    and no pair is left out.
+    """
+
+    @F.pandas_udf("array<long>")
+    def keys(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(_keys(fingerprints(texts.tolist()))), dtype=object)
+
+    texts = docs.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(F.min("doc_id").alias("doc_id"))
+    texts = stored(texts.select(F.sha2("text", 256).alias("id"), F.length("text").alias("size"), "doc_id", "text"), "near-texts")
+    rows = stored(texts.select("id", "size", F.explode(keys("text")).alias("key")), "near-keys")
+    shared = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    rows = rows.join(shared.drop("n"), "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = rows.select("key", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("block").alias("x"), every.alias("y"))
+    right = rows.select("key", F.col("id").alias("b"), F.col("size").alias("size_b"), every.alias("x"), F.col("block").alias("y"))
+    allowed = F.floor(F.greatest("size_a", "size_b") * F.lit(most)).cast("int")
+    pairs = left.join(right, ["key", "x", "y"]).where((F.col("a") < F.col("b")) & (F.abs(F.col("size_a") - F.col("size_b")) <= allowed))
+    pairs = pairs.select("a", "b", allowed.alias("allowed")).distinct()
+    for side, name in (("a", "doc_id"), ("b", "near_id")):
+        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("doc_id").alias(name), F.col("text").alias(f"text_{side}")), side)
+    pairs = pairs.select("doc_id", "near_id", F.expr("levenshtein(text_a, text_b, allowed)").alias("edits")).where("edits >= 0")
+    turned = F.col("doc_id") > F.col("near_id")
+    ids = [F.when(turned, F.col(b)).otherwise(F.col(a)).alias(a) for a, b in (("doc_id", "near_id"), ("near_id", "doc_id"))]
+    return pairs.select(*ids, "edits")
+
+
 def compare_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprint each document, an edited copy of it, and compare with the following document.
 

@@ -105,6 +105,26 @@ def test_following_document_is_found_across_ranges(docs):
     assert found[10].near_next == 0.0 and found[9].near_next == 1.0  # the next of 9 is null, which counts as empty
 
 
+def test_near_copies_equal_brute_force(spark, monkeypatch):
+    """Made-up texts with edited copies, and 30 copies of one text that share most keys."""
+    monkeypatch.setattr(editprint, "BLOCK", 7)
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(list("abcdefghij "), 600)) for _ in range(30)]
+    for i in [*range(0, 30, 2), *[1] * 30]:
+        at = int(rng.integers(0, 590))
+        texts.append(texts[i][:at] + "xyz"[: i % 3 + 1] + texts[i][at + 2 :])
+    rows = [(i * 7 % 101, text) for i, text in enumerate([*texts, texts[0], "", None])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = {}
+    for i, text in rows:
+        ids[text or ""] = min(i, ids.get(text or "", i))
+    one = spark.createDataFrame([(i, text) for text, i in ids.items()], "doc_id long, text string")
+    both = one.crossJoin(one.select(F.col("doc_id").alias("near_id"), F.col("text").alias("other"))).where("doc_id < near_id")
+    both = both.select("doc_id", "near_id", F.levenshtein("text", "other").alias("edits"), F.greatest(F.length("text"), F.length("other")).alias("n"))
+    want = sorted((r.doc_id, r.near_id, r.edits) for r in both.where("edits <= floor(n * 0.02D)").collect())
+    assert len(want) > 400 and sorted(map(tuple, editprint.near_copies(table).collect())) == want
+
+
 def test_every_row_gets_a_result(docs, spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
     for known in (labels, labels.limit(0)):
