@@ -50,9 +50,13 @@ LEVEL = 0.0001  # share of false finds among the random tokens of a text
 WORD_PAIRS = 0.065  # chance that two characters of ordinary words are equal; higher in small alphabets
 WORD_CHANGES = 0.3  # chance that character kind changes between neighbours in names and paths
 WORD_CORRELATION = 0.3  # serial correlation of characters' places in names and paths
+PART = 1000  # characters of a longer token that are tested at once
+REPEATED = re.compile(r"(.)\1{7,}", re.S)  # filling, such as the zeros that a file starts with
 
 
 def _poisson_at_most(k: int, mean: float) -> float:
+    if mean > 700:  # nearly normal by then, and exp(-mean) would be zero
+        return NormalDist().cdf(2 * (math.sqrt(k + 1) - math.sqrt(mean)))
     term = total = math.exp(-mean)
     for i in range(1, k + 1):
         term *= mean / i
@@ -65,8 +69,19 @@ def _binomial_at_least(k: int, n: int, p: float) -> float:
 
 
 def p_value(token: str) -> float:
-    """Chance that ordinary writing of this length looks as random as ``token``."""
-    token = token.rstrip("=")[:1000]  # far below any level by then; the span keeps the whole token
+    """Chance that ordinary writing of this length looks as random as ``token``.
+
+    Long repetitions of one character count as one character. A long token may
+    be random in some places only, so it is tested in parts that overlap by half.
+    """
+    token = REPEATED.sub(r"\1", token.rstrip("="))
+    if len(token) <= PART:
+        return _p_value(token)
+    parts = [*(token[i : i + PART] for i in range(0, len(token) - PART, PART // 2)), token[-PART:]]
+    return min(1.0, len(parts) * min(map(_p_value, parts)))
+
+
+def _p_value(token: str) -> float:
     alphabet = next((chars for _, chars in ENCODINGS if set(token) <= set(chars)), None)
     n = len(token)
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "o" for c in token]

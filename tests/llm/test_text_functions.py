@@ -71,6 +71,18 @@ def test_secret_spans():
     assert secrets.redact(f"a {hexed} b") == "a <secret> b" and secrets.redact(None) is None
 
 
+def test_long_tokens_are_tested_to_their_end():
+    """The tokens are made up: encoded files that begin with zeros, and one behind a long path."""
+    chars, rng = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", random.Random(9)
+    words = ["users", "Home", "project", "Reports", "summary", "internal", "archive", "Version", "tables", "the"]
+    path = "/".join(rng.choices(words, k=400))
+    for plain in ("A" * 1100, "A" * 980, path):
+        for size in (1500, 20_000):
+            token = plain + "".join(rng.choices(chars, k=size))
+            assert [(a, kind, b) for a, kind, b in secrets.find(f"x {token} y")] == [(2, "random", 2 + len(token))]
+    assert secrets.find("A" * 5000) == []
+
+
 def test_edit_fingerprints_follow_shared_text():
     rng = random.Random(1)
     one, two = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(400)) for _ in range(2))
