@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import editprint, extract, language, mixing, pieces, quality, secrets, simhash, tokens, topk
+from matchlake.llm import alignment, editprint, extract, language, mixing, pieces, pivots, quality, secrets, simhash, tokens, topk, whitening
 from matchlake.llm.common import new_folder, remainder
 
 DOCUMENT_END = 2  # id that closes each document in the token shards
@@ -99,3 +99,21 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document and the near-duplicate group that it belongs to."""
     groups = simhash.near_groups(_table(spark, root, "documents"), shingle=3, bits=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's whitened values on the 32 leading components of all vectors."""
+    vectors = _table(spark, root, "embeddings")
+    rows = whitening.whiten(vectors.select("vec_id", whitening.whole_numbers(F.col("embedding")).alias("x")), k=32)
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a SentencePiece model go together in every document."""
+    docs = _table(spark, root, "documents")
+    return alignment.link_statistics(docs, _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate vectors of equal label: partners and group of every vector."""
+    return pivots.near_vectors(_table(spark, root, "embeddings"), cosine=0.93)
