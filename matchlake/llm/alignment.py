@@ -31,7 +31,7 @@ from matchlake.llm.common import slices, stored
 from matchlake.llm.tokens import _byte_letters
 
 SPACE = "▁"  # stands for a space inside pieces
-WORDS = 600_000  # words remembered per worker
+WORDS = 300_000  # words remembered per worker
 TOGETHER = 2000  # new words encoded at once
 # How byte-level tokenizers split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -242,7 +242,7 @@ def _rows(first: str, second: str, digest: bool):
     def rows(batches):
         pair = load(first, second)
         for batch in batches:
-            for part in slices(batch, rows=1000, size=4 << 20):
+            for part in slices(batch, rows=1000, size=2 << 20):
                 a, b, links, groups = zip(*pair.align(part["text"].to_pylist()), strict=True)
                 if digest:
                     groups = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups]
