@@ -9,10 +9,12 @@ folder (``spark.checkpoint.dir``), replacing earlier contents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators import audit, features, quality, reports, similarity, styles
+from matchlake.operators import audit, features, minutes, possessions, quality, reports, similarity, styles, threat
 from matchlake.plans import builds
 from matchlake.plans.tables import Tables
 from matchlake.session import checkpoint_dir
@@ -34,6 +36,21 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return warehouse(spark).write_and_read(spark, df, name)
 
 
+def published(
+    spark: SparkSession, root: str, name: str, build: Callable[[Tables], DataFrame], keep_events: bool = False
+) -> DataFrame:
+    """Store what ``build`` makes of the model as a warehouse table and return the stored rows.
+
+    Tables stored on the way are removed again. ``keep_events`` stores the
+    deduplicated events among them, for results that read them several times.
+    """
+    t = Tables.from_landed(spark, root, keep_events)
+    try:
+        return saved(spark, build(t), name)
+    finally:
+        t.close()
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Materialize ``df`` to the checkpoint folder and drop its lineage."""
     return df.checkpoint(eager=True)
@@ -43,181 +60,246 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def dim_competition(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).dim_competition, "dim_competition")
+    return published(spark, root, "dim_competition", lambda t: t.dim_competition)
 
 
 def dim_season(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).dim_season, "dim_season")
+    return published(spark, root, "dim_season", lambda t: t.dim_season)
 
 
 def dim_manager(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).dim_manager, "dim_manager")
+    return published(spark, root, "dim_manager", lambda t: t.dim_manager)
 
 
 def dim_referee(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).dim_referee, "dim_referee")
+    return published(spark, root, "dim_referee", lambda t: t.dim_referee)
 
 
 def dim_stadium(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).dim_stadium, "dim_stadium")
+    return published(spark, root, "dim_stadium", lambda t: t.dim_stadium)
 
 
 def dim_team(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).dim_team, "dim_team")
+    return published(spark, root, "dim_team", lambda t: t.dim_team)
 
 
 def dim_match(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).dim_match, "dim_match")
+    return published(spark, root, "dim_match", lambda t: t.dim_match)
 
 
 def dim_player(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).dim_player, "dim_player")
+    return published(spark, root, "dim_player", lambda t: t.dim_player)
 
 
 def dim_position(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).dim_position, "dim_position")
+    return published(spark, root, "dim_position", lambda t: t.dim_position)
 
 
 def dim_event_type(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).dim_event_type, "dim_event_type")
+    return published(spark, root, "dim_event_type", lambda t: t.dim_event_type)
 
 
 def fact_lineups(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).fact_lineups, "fact_lineups")
+    return published(spark, root, "fact_lineups", lambda t: t.fact_lineups)
 
 
 def fact_events(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).fact_events, "fact_events")
+    return published(spark, root, "fact_events", lambda t: t.fact_events)
+
+
+def _staged(spark: SparkSession, root: str) -> Tables:
+    """The model with the event types published; events are worked out where they are read and never stored."""
+    types = dim_event_type(spark, root)
+    return model(spark, root).with_stored({"dim_event_type": types})
 
 
 def stg_events(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).stg_events
+    return _staged(spark, root).stg_events
 
 
 def stg_matches(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).stg_matches
+    return published(spark, root, "stg_matches", lambda t: t.stg_matches)
 
 
 def distinct_events(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).distinct_events
+    return _staged(spark, root).distinct_events
 
 
 def raw_file_audit(spark: SparkSession, root: str) -> DataFrame:
-    t = model(spark, root)
-    return audit.raw_file_audit(t.events, t.lineups, t.matches)
+    return published(spark, root, "raw_file_audit", lambda t: audit.raw_file_audit(t.events, t.lineups, t.matches))
 
 
 # ------------------------------------------------------------------- marts
 
 
 def player_match_stats(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).player_match_stats, "player_match_stats")
+    return published(spark, root, "player_match_stats", lambda t: t.player_match_stats)
 
 
 def possession_share(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).possession_share
+    return published(spark, root, "possession_share", lambda t: t.possession_share)
 
 
 def team_match_totals(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).team_match_totals
+    return published(spark, root, "team_match_totals", lambda t: t.team_match_totals)
 
 
 def team_fixtures(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).team_fixtures
+    return published(spark, root, "team_fixtures", lambda t: t.team_fixtures)
 
 
 def team_match_stats(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).team_match_stats, "team_match_stats")
+    return published(spark, root, "team_match_stats", lambda t: t.team_match_stats, keep_events=True)
 
 
 def player_pass_locations(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).player_pass_locations
+    return published(spark, root, "player_pass_locations", lambda t: t.player_pass_locations)
 
 
 def passing_network(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).passing_network, "passing_network")
+    return published(spark, root, "passing_network", lambda t: t.passing_network, keep_events=True)
 
 
 def match_seasons(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).match_seasons
+    return published(spark, root, "match_seasons", lambda t: t.match_seasons)
 
 
 def player_season_aggregates(spark: SparkSession, root: str) -> DataFrame:
-    return saved(spark, model(spark, root).player_season_aggregates, "player_season_aggregates")
+    stored = published(spark, root, "player_season_aggregates", lambda t: t.player_season_aggregates)
+    return stored.orderBy(F.col("season").desc(), F.col("total_goals").desc())
+
+
+# ----------------------------------------------------- what players contribute
+
+
+def player_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes on the pitch per match, team and player."""
+    return published(spark, root, "player_minutes", lambda t: minutes.player_minutes(t.lineups, minutes.match_ends(t.stg_events)))
+
+
+def player_season_per90(spark: SparkSession, root: str) -> DataFrame:
+    """Season rates per 90 minutes played; the minutes themselves are stored as ``player_minutes``."""
+    played = player_minutes(spark, root)
+
+    def rates(t: Tables) -> DataFrame:
+        return minutes.player_season_per90(played, t.player_match_stats, t.dim_match, t.match_seasons)
+
+    return published(spark, root, "player_season_per90", rates)
+
+
+def player_threat(spark: SparkSession, root: str) -> DataFrame:
+    """Value that players add by moving the ball; the value of every pitch cell is stored as ``pitch_values``."""
+
+    def added(t: Tables) -> DataFrame:
+        actions = saved(spark, threat.ball_actions(t.distinct_events, t.dim_event_type), "ball_actions")
+        values = saved(spark, threat.cell_values(spark, actions), "pitch_values")
+        return threat.player_threat(actions, values, t.match_seasons)
+
+    return published(spark, root, "player_threat", added)
+
+
+def player_xg_chain(spark: SparkSession, root: str) -> DataFrame:
+    return published(
+        spark, root, "player_xg_chain", lambda t: possessions.player_xg_chain(t.fact_events, t.dim_event_type, t.match_seasons)
+    )
+
+
+def pressing_recoveries(spark: SparkSession, root: str) -> DataFrame:
+    return published(
+        spark, root, "pressing_recoveries", lambda t: possessions.pressing_recoveries(t.distinct_events, t.dim_event_type)
+    )
 
 
 # ----------------------------------------------------------------- reports
 
 
 def season_overview(spark: SparkSession, root: str) -> DataFrame:
-    return reports.season_overview(model(spark, root).team_match_stats)
+    return published(
+        spark, root, "season_overview", lambda t: reports.season_overview(t.team_match_stats), keep_events=True
+    )
 
 
 def possession_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.possession_trend(model(spark, root).team_match_stats)
+    return published(
+        spark, root, "possession_trend", lambda t: reports.possession_trend(t.team_match_stats), keep_events=True
+    )
 
 
 def match_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return reports.match_comparison(model(spark, root).team_match_stats)
+    return published(
+        spark, root, "match_comparison", lambda t: reports.match_comparison(t.team_match_stats), keep_events=True
+    )
 
 
 def player_contributions(spark: SparkSession, root: str) -> DataFrame:
-    return reports.player_contributions(model(spark, root).player_match_stats)
+    return published(spark, root, "player_contributions", lambda t: reports.player_contributions(t.player_match_stats))
 
 
 def network_centrality(spark: SparkSession, root: str) -> DataFrame:
-    return reports.network_centrality(model(spark, root).passing_network)
+    return published(
+        spark, root, "network_centrality", lambda t: reports.network_centrality(t.passing_network), keep_events=True
+    )
 
 
 def edge_frequency(spark: SparkSession, root: str) -> DataFrame:
-    t = model(spark, root)
-    return reports.edge_frequency(t.passing_network, t.dim_match)
+    return published(
+        spark, root, "edge_frequency", lambda t: reports.edge_frequency(t.passing_network, t.dim_match), keep_events=True
+    )
 
 
 def match_phase_stats(spark: SparkSession, root: str) -> DataFrame:
-    t = model(spark, root)
-    return reports.match_phase_stats(t.distinct_events, t.dim_event_type)
+    return published(
+        spark, root, "match_phase_stats", lambda t: reports.match_phase_stats(t.distinct_events, t.dim_event_type)
+    )
 
 
 def xg_timeline(spark: SparkSession, root: str) -> DataFrame:
-    t = model(spark, root)
-    return reports.xg_timeline(t.distinct_events, t.dim_event_type)
+    return published(spark, root, "xg_timeline", lambda t: reports.xg_timeline(t.distinct_events, t.dim_event_type))
 
 
 def shot_zones(spark: SparkSession, root: str) -> DataFrame:
-    t = model(spark, root)
-    return reports.shot_zones(t.distinct_events, t.dim_event_type, t.dim_match)
+    return published(
+        spark, root, "shot_zones", lambda t: reports.shot_zones(t.distinct_events, t.dim_event_type, t.dim_match)
+    )
 
 
 def score_goal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    t = model(spark, root)
-    return reports.score_goal_reconciliation(t.stg_matches, t.distinct_events, t.dim_event_type)
+    return published(
+        spark, root, "score_goal_reconciliation", lambda t: reports.score_goal_reconciliation(t.stg_matches, t.distinct_events, t.dim_event_type)
+    )
 
 
 def approx_active_players(spark: SparkSession, root: str) -> DataFrame:
-    t = model(spark, root)
-    return reports.approx_active_players(t.fact_events, t.dim_match)
+    return published(
+        spark, root, "approx_active_players", lambda t: reports.approx_active_players(t.fact_events, t.dim_match)
+    )
 
 
 def approx_xg_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    t = model(spark, root)
-    return reports.approx_xg_quantiles(t.distinct_events, t.dim_event_type, t.stg_matches)
+    return published(
+        spark, root, "approx_xg_quantiles", lambda t: reports.approx_xg_quantiles(t.distinct_events, t.dim_event_type, t.stg_matches)
+    )
 
 
 def passing_network_pagerank(spark: SparkSession, root: str) -> DataFrame:
-    return reports.passing_network_pagerank(model(spark, root).passing_network)
+    return published(
+        spark, root, "passing_network_pagerank", lambda t: reports.passing_network_pagerank(t.passing_network), keep_events=True
+    )
 
 
 # ---------------------------------------------------------------- features
 
 
 def team_season_stats(spark: SparkSession, root: str) -> DataFrame:
-    return features.team_season_stats(model(spark, root).team_match_stats)
+    return published(
+        spark, root, "team_season_stats", lambda t: features.team_season_stats(t.team_match_stats), keep_events=True
+    )
 
 
 def network_features(spark: SparkSession, root: str) -> DataFrame:
-    t = model(spark, root)
-    return features.network_features(t.passing_network, t.dim_match)
+    return published(
+        spark, root, "network_features", lambda t: features.network_features(t.passing_network, t.dim_match), keep_events=True
+    )
 
 
 def season_features(t: Tables) -> DataFrame:
@@ -227,20 +309,22 @@ def season_features(t: Tables) -> DataFrame:
 
 
 def team_season_features(spark: SparkSession, root: str) -> DataFrame:
-    return season_features(model(spark, root))
+    return published(spark, root, "team_season_features", season_features, keep_events=True)
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.standardize_features(cut(season_features(model(spark, root))))
+    return features.standardize_features(team_season_features(spark, root))
 
 
 def cluster_styles(spark: SparkSession, root: str) -> DataFrame:
-    return styles.cluster_styles(cut(season_features(model(spark, root))))
+    return styles.cluster_styles(team_season_features(spark, root))
 
 
 def attach_managers(spark: SparkSession, root: str) -> DataFrame:
-    t = model(spark, root)
-    return styles.attach_managers(season_features(t), t.dim_match, t.dim_manager)
+    def managers(t: Tables) -> DataFrame:
+        return styles.attach_managers(season_features(t), t.dim_match, t.dim_manager)
+
+    return published(spark, root, "team_season_managers", managers, keep_events=True)
 
 
 def assign_styles(spark: SparkSession, root: str) -> DataFrame:
@@ -255,16 +339,13 @@ def assign_styles(spark: SparkSession, root: str) -> DataFrame:
 
 def style_model_save(spark: SparkSession, root: str) -> DataFrame:
     """Fit the playing-style model, store it and return the stored rows."""
-    feats = cut(season_features(model(spark, root)))
+    feats = team_season_features(spark, root)
     return saved(spark, styles.model_rows(styles.fit_style_model(feats), feats), builds.STYLE_MODEL)
 
 
 def style_table(spark: SparkSession, root: str) -> DataFrame:
-    """The style table of this refresh (lower-case columns), with its lineage cut."""
-    t = model(spark, root)
-    feats = cut(season_features(t))
-    _, table = builds.build_team_styles(t, feats)
-    return cut(table)
+    """The style table of this refresh, with lower-case columns."""
+    return published(spark, root, "style_table", lambda t: builds.build_team_styles(t, cut(season_features(t)))[1], keep_events=True)
 
 
 # -------------------------------------------------------------- similarity
@@ -276,14 +357,17 @@ def manager_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def _unstyled_table(spark: SparkSession, root: str) -> DataFrame:
     """The style table without styles: the neighbour search compares features only."""
-    t = model(spark, root)
-    feats = cut(season_features(t))
-    managers = styles.attach_managers(feats, t.dim_match, t.dim_manager)
-    return styles.team_styles(styles.label_styles(feats.withColumn("cluster", F.lit(None).cast("int"))), managers)
+
+    def table(t: Tables) -> DataFrame:
+        feats = cut(season_features(t))
+        managers = styles.attach_managers(feats, t.dim_match, t.dim_manager)
+        return styles.team_styles(styles.label_styles(feats.withColumn("cluster", F.lit(None).cast("int"))), managers)
+
+    return published(spark, root, "unstyled_table", table, keep_events=True)
 
 
 def _profiles(spark: SparkSession, root: str) -> DataFrame:
-    return cut(similarity.manager_profiles(cut(_unstyled_table(spark, root))))
+    return cut(similarity.manager_profiles(_unstyled_table(spark, root)))
 
 
 def reference_managers(spark: SparkSession, root: str) -> DataFrame:
@@ -323,7 +407,7 @@ def feature_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comparison_matrix(spark: SparkSession, root: str) -> DataFrame:
-    built = similarity.build_manager_profiles(cut(_unstyled_table(spark, root)))
+    built = similarity.build_manager_profiles(_unstyled_table(spark, root))
     rows = cut(built.rows)
     built = similarity.ManagerProfiles(rows, built.scaler)
     similar = similarity.similar_managers(similarity.nearest_profiles(built.profiles))
@@ -341,44 +425,48 @@ def team_peer_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_event_id_unique(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_event_id_unique(model(spark, root).stg_events)
+    return published(spark, root, "check_event_id_unique", lambda t: quality.check_event_id_unique(t.stg_events))
 
 
 def check_event_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_event_not_null(model(spark, root).stg_events)
+    return published(spark, root, "check_event_not_null", lambda t: quality.check_event_not_null(t.stg_events))
 
 
 def check_event_match_relationship(spark: SparkSession, root: str) -> DataFrame:
-    t = model(spark, root)
-    return quality.check_event_match_relationship(t.stg_events, t.stg_matches)
+    return published(
+        spark, root, "check_event_match_relationship", lambda t: quality.check_event_match_relationship(t.stg_events, t.stg_matches)
+    )
 
 
 def check_shot_xg_range(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_shot_xg_range(model(spark, root).stg_events)
+    return published(spark, root, "check_shot_xg_range", lambda t: quality.check_shot_xg_range(t.stg_events))
 
 
 def check_match_keys(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_match_keys(model(spark, root).stg_matches)
+    return published(spark, root, "check_match_keys", lambda t: quality.check_match_keys(t.stg_matches))
 
 
 def check_player_keys(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_player_keys(model(spark, root).stg_players)
+    return published(spark, root, "check_player_keys", lambda t: quality.check_player_keys(t.stg_players))
 
 
 def check_player_match_grain(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_player_match_grain(model(spark, root).player_match_stats)
+    return published(
+        spark, root, "check_player_match_grain", lambda t: quality.check_player_match_grain(t.player_match_stats)
+    )
 
 
 def check_team_match_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_team_match_values(model(spark, root).team_match_stats)
+    return published(
+        spark, root, "check_team_match_values", lambda t: quality.check_team_match_values(t.team_match_stats), keep_events=True
+    )
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    t = model(spark, root)
-    report = quality.quality_report(
-        t.stg_events, t.stg_matches, t.stg_players, t.player_match_stats, t.team_match_stats
-    )
-    return saved(spark, report, "quality_report")
+    def report(t: Tables) -> DataFrame:
+        return quality.quality_report(t.stg_events, t.stg_matches, t.stg_players, t.player_match_stats, t.team_match_stats)
+
+    return published(spark, root, "quality_report", report, keep_events=True)
 
 
 # ---------------------------------------------------------- stored builds
@@ -432,8 +520,8 @@ def typed_star_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_event_subset(spark: SparkSession, root: str, match_ids: list[int]) -> DataFrame:
-    t = model(spark, root)
-    return builds.read_event_subset(t.events, t.dim_event_type, match_ids)
+    types = dim_event_type(spark, root)
+    return builds.read_event_subset(model(spark, root).events, types, match_ids)
 
 
 def first_match_ids(spark: SparkSession, root: str, n: int = 3) -> list[int]:

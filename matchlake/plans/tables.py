@@ -1,8 +1,10 @@
 """Lazily defined tables of the whole model, from raw families to marts.
 
 ``Tables`` wires the operators together the way the refresh runs them. Each
-attribute is a DataFrame definition built on first access. Tables that several
-others read are stored at that moment; all else runs when an action asks for it. Construct it from landed raw tables (``from_landed``),
+attribute is a DataFrame definition built on first access. Small tables that
+several others read are stored at that moment, and so are the deduplicated
+events where ``keep_events`` asks for it; all else runs when an action asks
+for it. :meth:`Tables.close` removes what was stored on the way. Construct it from landed raw tables (``from_landed``),
 from raw JSON (``from_json``), or from already stored star-schema tables
 (``from_star``), in which case the marts read the stored tables instead of
 recomputing them.
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.operators import marts, staging, star
 from matchlake.session import checkpoint_dir
 from matchlake.sources.raw import read_landed, read_raw_json
-from matchlake.sources.sinks import TableStore
+from matchlake.sources.sinks import TableStore, remove_folder
 
 STAR_TABLES = [
     "dim_competition",
@@ -55,6 +57,7 @@ class Tables:
         events: DataFrame | None = None,
         stored: dict[str, DataFrame] | None = None,
         share: bool = True,
+        keep_events: bool = False,
     ):
         self.spark = spark
         self.competitions = competitions
@@ -63,15 +66,21 @@ class Tables:
         self.events = events
         self._stored = dict(stored or {})
         self.share = share
-        self._run = uuid.uuid4().hex
+        self.keep_events = keep_events
+        self._run_store: TableStore | None = None
 
     # -------------------------------------------------------------- builders
 
     @classmethod
-    def from_landed(cls, spark: SparkSession, root: str) -> Tables:
-        """Raw families landed as Parquet below ``root``."""
+    def from_landed(cls, spark: SparkSession, root: str, keep_events: bool = False) -> Tables:
+        """Raw families landed as Parquet below ``root``.
+
+        ``keep_events`` stores the deduplicated events on first use, which pays
+        where several results read them.
+        """
         return cls(
             spark,
+            keep_events=keep_events,
             competitions=read_landed(spark, root, "competitions"),
             matches=read_landed(spark, root, "matches"),
             lineups=read_landed(spark, root, "lineups"),
@@ -108,10 +117,16 @@ class Tables:
         """
         if name in self._stored or not self.share:
             return self._get(name, build)
-        store = TableStore(f"{checkpoint_dir(self.spark)}/matchlake/runs/{self._run}")
-        self._stored[name] = store.write_and_read(self.spark, build(), name)
+        self._run_store = self._run_store or TableStore(f"{checkpoint_dir(self.spark)}/matchlake/runs/{uuid.uuid4().hex}")
+        self._stored[name] = self._run_store.write_and_read(self.spark, build(), name)
         return self._stored[name]
 
+    def close(self) -> None:
+        """Remove the tables that this object stored for itself; frames that read them must have run by now."""
+        if self._run_store:
+            remove_folder(self.spark, self._run_store.root)
+            self._run_store = None
+
     # ------------------------------------------------------------ dimensions
 
     @cached_property
@@ -189,7 +204,8 @@ class Tables:
 
     @cached_property
     def distinct_events(self) -> DataFrame:
-        return self._shared("distinct_events", lambda: staging.distinct_events(self.stg_events))
+        get = self._shared if self.keep_events else self._get
+        return get("distinct_events", lambda: staging.distinct_events(self.stg_events))
 
     # ----------------------------------------------------------------- marts
 

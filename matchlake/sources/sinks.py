@@ -16,6 +16,12 @@ from pyspark.sql.types import DateType, StringType, StructType
 from matchlake.functions.columns import strict_date
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made in this run, on whatever storage it lies."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @dataclass(frozen=True)
 class TableStore:
     """A folder of Parquet tables, one sub-folder per table name.
