@@ -166,8 +166,20 @@ def model_from_rows(rows: DataFrame) -> StyleModel:
 
 def cluster_styles(features: DataFrame, k: int = 4, seed: int = 42, restarts: int = 10) -> DataFrame:
     """Group team-seasons into ``k`` playing styles by k-means, best of ``restarts`` starts."""
-    model = fit_style_model(features, k, seed, restarts)
-    return model.assign(features).select("team_id", "team_name", "season", "cluster")
+    return clusters(fit_style_model(features, k, seed, restarts), features, k)
+
+
+def clusters(model: StyleModel, features: DataFrame, k: int = 4) -> DataFrame:
+    """Cluster of each team-season the model was fitted on.
+
+    Fewer than ``k`` of them are a cluster each, equal ones too, numbered by
+    possession like the clusters of a small model.
+    """
+    keys = ["team_id", "team_name", "season"]
+    if features.limit(k).count() == k:
+        return model.assign(features).select(*keys, "cluster")
+    order = Window.orderBy(model.scaler.vector()[POSSESSION], *keys)
+    return features.select(*keys, (F.row_number().over(order) - 1).cast("int").alias("cluster"))
 
 
 def assign_styles(model: StyleModel, features: DataFrame, names: dict[int, str] | None = None) -> DataFrame:

@@ -104,7 +104,7 @@ def build_team_styles(star: Tables, feats: DataFrame, k: int = 4, seed: int = 42
     """Fit the style model and return it with the (lower-case) style table."""
     model = styles.fit_style_model(feats, k=k, seed=seed, restarts=restarts)
     clustered = feats.join(
-        model.assign(feats).select("team_id", "team_name", "season", "cluster"),
+        styles.clusters(model, feats, k),
         ["team_id", "team_name", "season"],
         "left",
     )

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import audit, features, minutes, possessions, quality, reports, similarity, styles, threat
-from matchlake.plans import builds
-from matchlake.plans.tables import Tables
+from matchlake.plans import builds, partitioned
+from matchlake.plans.tables import MART_TABLES, Tables
 from matchlake.session import checkpoint_dir
+from matchlake.sources import catalog
 from matchlake.sources.sinks import TableStore
 
 
@@ -125,6 +126,18 @@ def distinct_events(spark: SparkSession, root: str) -> DataFrame:
     return _staged(spark, root).distinct_events
 
 
+def partitioned_event_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store the event facts by competition and season; returns the size of every part as read back."""
+
+    def stored(t: Tables) -> DataFrame:
+        events = partitioned.with_part(t.fact_events, t.dim_match, t.match_seasons)
+        parts = partitioned.PartitionedEvents(warehouse(spark).path("events_by_season"), events.schema)
+        parts.write(events)
+        return partitioned.part_sizes(parts.read(spark))
+
+    return published(spark, root, "events_by_season_sizes", stored)
+
+
 def raw_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return published(spark, root, "raw_file_audit", lambda t: audit.raw_file_audit(t.events, t.lineups, t.matches))
 
@@ -490,6 +503,16 @@ def team_styles_build(spark: SparkSession, root: str) -> DataFrame:
     return similarity.lower_case_columns(stored)
 
 
+def catalog_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish five staging views and four marts in the SQL catalog; returns what the catalog then holds."""
+    store = warehouse(spark)
+    builds.star_schema_load(spark, model(spark, root), store)
+    builds.marts_build(spark, store, run_checks=False)
+    catalog.publish_views(spark, store)
+    catalog.publish_marts(spark, {name: store.read(spark, name) for name in MART_TABLES}, TableStore(store.path("catalog")))
+    return catalog.relations(spark)
+
+
 def publish_team_styles(spark: SparkSession, root: str) -> DataFrame:
     store = warehouse(spark)
     builds.star_schema_load(spark, model(spark, root), store)

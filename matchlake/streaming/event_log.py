@@ -1,4 +1,4 @@
-"""The stored log of received events, shared by the streaming and incremental loads.
+"""The stored log of received events behind the live tables.
 
 Received raw events are flattened and stored with their type names, the
 source file name and a ``bucket`` of their match. The table is partitioned by
@@ -26,11 +26,6 @@ from matchlake.sources.sinks import TableStore
 DEFAULT_BUCKETS = 64
 
 
-def load_key(match_id: Column, file_name: Column) -> Column:
-    """Replacement key of a row: its match, or its file when the name holds no match id."""
-    return F.coalesce(match_id.cast("string"), F.concat(F.lit("file:"), file_name))
-
-
 def match_bucket(match_id: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     """Bucket of a row's match. All rows of a match share a bucket (rows without a
     readable match id share one), so recomputing a bucket recomputes whole matches."""

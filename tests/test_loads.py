@@ -84,13 +84,15 @@ def test_incremental_runs_equal_one_batch(spark, data_dir, scratch_dir):
     root = f"{data_dir}/odd"
     events, lineups = read_landed(spark, root, "events"), read_landed(spark, root, "lineups")
     times = sorted(r[0] for r in events.select("file_modified").distinct().collect())
-    loader = IncrementalMatchLoad(TableStore(f"{scratch_dir}/store"), buckets=8)
+    loader = IncrementalMatchLoad(spark, TableStore(f"{scratch_dir}/store"))
     for cut in [times[0], times[len(times) // 2], times[-1], times[-1]]:
         seen = F.col("file_modified") <= F.lit(cut)
-        out = loader.run(spark, events.where(seen), lineups.where(seen))
+        out = loader.run(events.where(seen), lineups.where(seen))
     want = Tables.from_landed(spark, root)
     assert same_rows(rows_of(out, FACT_COLS), rows_of(want.fact_events, FACT_COLS))
-    assert same_rows(rows_of(loader.fact_lineups(spark)), rows_of(want.fact_lineups))
+    assert same_rows(rows_of(loader.fact_lineups()), rows_of(want.fact_lineups))
+    for name, dimension in loader.dimensions().items():
+        assert same_rows(rows_of(dimension), rows_of(want.star_table(name)))
 
 
 def test_live_team_match_stats_equal_batch(spark, data_dir, scratch_dir):
