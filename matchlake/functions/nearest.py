@@ -36,7 +36,6 @@ def banded_nearest(
     k: int,
     first_fraction: float = 1 / 16,
     rank_digits: int = 9,
-    small_pairs: int = 250_000,
 ) -> DataFrame:
     """For every target, its ``k`` nearest valid candidates, ranked from 1.
 
@@ -50,10 +49,6 @@ def banded_nearest(
     columns); distances are compared rounded to ``rank_digits`` decimals, so
     values equal but for floating-point noise count as ties. Returns the
     joined pair columns plus ``distance`` and ``rank``.
-
-    When targets times candidates is at most ``small_pairs`` (counted, not
-    assumed), one round over the whole range is cheaper than several narrow
-    ones and is used instead.
     """
     t_coords = [target_coord] if isinstance(target_coord, str) else list(target_coord)
     c_coords = [candidate_coord] if isinstance(candidate_coord, str) else list(candidate_coord)
@@ -71,7 +66,6 @@ def banded_nearest(
                 F.min("v").alias("lo"),
                 F.max("v").alias("hi"),
                 F.sum("c").alias("n"),
-                F.count_if(F.col("c") == 0).alias("t"),
             ).first()
         )
     if aggs[0]["lo"] is None:
@@ -83,8 +77,6 @@ def banded_nearest(
     # neighbourhoods finish in narrow bands and no cell pairs up large groups.
     expected = span * min(1.0, 2 * k / n) ** (1.0 / dims)
     radius = min(span * first_fraction, expected) if span > 0 else 1.0
-    if int(aggs[0]["t"] or 0) * n <= small_pairs:
-        radius = max(span, 1.0)
     order = Window.partitionBy(*target_key).orderBy(
         F.round(F.col("distance"), rank_digits).asc(), *tie_breakers
     )

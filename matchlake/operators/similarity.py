@@ -1,9 +1,10 @@
 """Tactical similarity: manager season profiles, nearest managers and style peers.
 
 Every search takes a DataFrame of targets and answers them all in one
-distributed job. Nearest neighbours are exact, found by widening bands
-(:func:`matchlake.functions.nearest.banded_nearest`) instead of pairing
-every target with every profile.
+distributed job. Nearest neighbours are exact, found without pairing every
+target with every profile: managers through an index of pivot cells
+(:func:`matchlake.functions.metric.metric_nearest`), style peers in widening
+bands (:func:`matchlake.functions.nearest.banded_nearest`).
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import round_half_up, similarity_score
+from matchlake.functions.metric import metric_nearest
 from matchlake.functions.nearest import banded_nearest
 from matchlake.operators.features import STYLE_FEATURES, Scaler, fit_scaler
 
@@ -116,25 +118,13 @@ def target_profiles(profiles: DataFrame, ids: DataFrame | None = None) -> DataFr
     )
 
 
-def _euclidean(a: str, b: str, n: int) -> Column:
-    total = None
-    for i in range(n):
-        term = F.pow(F.col(a)[i] - F.col(b)[i], 2)
-        total = term if total is None else total + term
-    return F.sqrt(total)
-
-
-def nearest_profiles(
-    profiles: DataFrame, targets: DataFrame | None = None, n: int = 10, small_pairs: int = 250_000
-) -> DataFrame:
+def nearest_profiles(profiles: DataFrame, targets: DataFrame | None = None, n: int = 10) -> DataFrame:
     """For each target profile, the ``n`` nearest profiles of other managers.
 
     Targets default to every reference manager's profiles (each profile id
     once, its lowest-team-id row). Candidates are all profiles of a different
     manager, placeholders included. Distance is Euclidean over the scaled
-    arrays; ties break on candidate profile id, then team id. The search bands
-    on the first two scaled features (possession and passes), whose gaps
-    bound the distance from below.
+    arrays; ties break on candidate profile id, then team id.
     """
     if targets is None:
         targets = first_profile_rows(profiles.join(reference_target_ids(profiles), "profile_id", "left_semi"))
@@ -142,28 +132,23 @@ def nearest_profiles(
         F.col("profile_id").alias("target_profile_id"),
         F.col("manager_name").alias("t_manager"),
         F.col("scaled").alias("t_scaled"),
-        F.col("scaled")[0].alias("t_coord"),
-        F.col("scaled")[1].alias("t_coord2"),
     )
     c = profiles.select(
         F.col("profile_id").alias("candidate_profile_id"),
         F.col("team_id").alias("c_team_id"),
         F.col("manager_name").alias("candidate_manager"),
         F.col("scaled").alias("c_scaled"),
-        F.col("scaled")[0].alias("c_coord"),
-        F.col("scaled")[1].alias("c_coord2"),
     )
-    found = banded_nearest(
+    found = metric_nearest(
         t,
         c,
-        target_key=["target_profile_id"],
-        target_coord=["t_coord", "t_coord2"],
-        candidate_coord=["c_coord", "c_coord2"],
+        target_key="target_profile_id",
+        target_vector="t_scaled",
+        candidate_vector="c_scaled",
         valid=lambda: F.col("candidate_manager") != F.col("t_manager"),
-        distance=lambda: _euclidean("t_scaled", "c_scaled", len(STYLE_FEATURES)),
         tie_breakers=["candidate_profile_id", "c_team_id"],
         k=n,
-        small_pairs=small_pairs,
+        rank_digits=RANK_DIGITS,
     )
     return found.select(
         "target_profile_id",
@@ -284,7 +269,7 @@ def team_profiles(styles: DataFrame, min_matches: int = 11) -> DataFrame:
     )
 
 
-def cluster_peers(profiles: DataFrame, k: int = 10, small_pairs: int = 250_000) -> DataFrame:
+def cluster_peers(profiles: DataFrame, k: int = 10) -> DataFrame:
     """For each team profile, up to ``k`` others in its cluster with the closest possession.
 
     Targets are the distinct profile ids (lowest team id row). Peers share the
@@ -319,7 +304,6 @@ def cluster_peers(profiles: DataFrame, k: int = 10, small_pairs: int = 250_000)
         distance=lambda: F.abs(F.col("p_poss") - F.col("t_poss")),
         tie_breakers=["peer_id", "p_team_id"],
         k=k,
-        small_pairs=small_pairs,
     ).select("target_id", "peer_id", "p_team_id", F.col("distance").alias("possession_gap"))
     found = near.groupBy("target_id").agg(F.count(F.lit(1)).alias("_found"))
     short = t.join(found, "target_id", "left").where(F.coalesce(F.col("_found"), F.lit(0)) < k)

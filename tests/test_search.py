@@ -36,10 +36,9 @@ def _brute_nearest(rows, n):
     return out
 
 
-@pytest.mark.parametrize("small_pairs", [0, 250_000])
-def test_nearest_profiles_equals_brute_force(spark, small_pairs):
+def test_nearest_profiles_equals_brute_force(spark):
     profiles = _profiles(spark)
-    got = similarity.nearest_profiles(profiles, targets=profiles, n=10, small_pairs=small_pairs).collect()
+    got = similarity.nearest_profiles(profiles, targets=profiles, n=10).collect()
     by_target = {}
     for r in sorted(got, key=lambda r: (r.target_profile_id, r.pool_rank)):
         by_target.setdefault(r.target_profile_id, []).append((r.candidate_profile_id, round(r.distance, 9)))
@@ -57,7 +56,6 @@ def test_banded_nearest_with_ties_and_nulls(spark):
         t, c, target_key=["tid"], target_coord="tx", candidate_coord="cx",
         equal_keys=[("tg", "cg")], valid=lambda: F.col("cid") != F.col("tid"),
         distance=lambda: F.abs(F.col("cx") - F.col("tx")), tie_breakers=["cid"], k=3,
-        small_pairs=0,
     ).collect()
     mine = {}
     for r in sorted(got, key=lambda r: (r.tid, r.rank)):
@@ -71,8 +69,7 @@ def test_banded_nearest_with_ties_and_nulls(spark):
     assert mine == {k: v for k, v in brute.items() if v}
 
 
-@pytest.mark.parametrize("small_pairs", [0, 250_000])
-def test_cluster_peers_equals_brute_force(spark, small_pairs):
+def test_cluster_peers_equals_brute_force(spark):
     rnd = random.Random(3)
     rows = [(f"T{i:02d} (2021/2022)", i, f"T{i:02d}", "2021/2022",
              None if i == 4 else float(rnd.randint(30, 70)), 1.0, 300.0, 1.0, i % 3) for i in range(40)]
@@ -80,7 +77,7 @@ def test_cluster_peers_equals_brute_force(spark, small_pairs):
         rows, "manager_id string, team_id bigint, team_name string, season string, avg_possession double, "
               "pressing_intensity double, avg_passes double, avg_xg double, cluster int")
     got = {}
-    for r in similarity.cluster_peers(profiles, small_pairs=small_pairs).collect():
+    for r in similarity.cluster_peers(profiles).collect():
         got.setdefault(r.target_id, []).append((r.peer_rank, r.peer_id))
     brute = {}
     for m, tid, _, _, poss, _, _, _, cl in rows:
@@ -125,3 +122,27 @@ def test_pagerank_equals_power_iteration(spark):
     assert sum(v[0] for v in got.values()) == pytest.approx(1.0)
     order = sorted(want, key=lambda p: (-want[p], p))
     assert [got[p][1] for p in order] == list(range(1, len(order) + 1))
+
+
+def test_index_compares_a_part_of_all_pairs(spark, monkeypatch):
+    """Exact on 5,000 made-up profiles without any structure to help, while joining under a third of all pairs."""
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(5000, 7))
+    rows = [(f"P{i}", f"M{i // 2}", i, "T", "2021/2022", v.tolist()) for i, v in enumerate(vectors)]
+    profiles = spark.createDataFrame(rows, "profile_id string, manager_name string, team_id bigint, team_name string, season string, scaled array<double>")
+    joined, join = [], type(profiles).join
+
+    def counted(left, right, on=None, how=None):
+        found = join(left, right, on, how)
+        if on in ("_cell", "_ring"):
+            joined.append(found)
+        return found
+
+    monkeypatch.setattr(type(profiles), "join", counted)
+    got = similarity.nearest_profiles(profiles, targets=profiles, n=10).toPandas()
+    found = got.groupby("target_profile_id").distance.max()
+    distances = np.linalg.norm(vectors[:, None] - vectors[None], axis=2)
+    distances[np.arange(5000) // 2 == (np.arange(5000) // 2)[:, None]] = np.inf
+    want = np.partition(distances, 9, axis=1)[:, 9]
+    assert len(got) == 50_000 and np.allclose([found[f"P{i}"] for i in range(5000)], want, atol=1e-9)
+    assert sum(pairs.count() for pairs in joined) < 5000**2 / 3

@@ -6,6 +6,8 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from matchlake.operators import styles
 from matchlake.operators.features import STYLE_FEATURES
 
@@ -86,3 +88,10 @@ def test_model_without_rows_assigns_nothing(spark):
     none = feats.limit(0)
     loaded = styles.model_from_rows(styles.model_rows(styles.fit_style_model(none), none))
     assert {r.cluster for r in styles.assign_styles(loaded, feats).collect()} == {None}
+
+
+def test_equal_rows_below_k_are_clusters_of_their_own(spark):
+    feats, _ = _features(spark)
+    one = feats.limit(1)
+    few = one.union(one.withColumn("season", F.lit("2022/2023"))).union(feats.where("team_id = 105"))
+    assert sorted(r.cluster for r in styles.cluster_styles(few).collect()) == [0, 1, 2]
