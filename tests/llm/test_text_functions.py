@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -137,6 +138,35 @@ def test_main_text_finds_a_story_outside_article_elements():
     assert found == "Another story One more Title The story itself."
 
 
+MALFORMED = [
+    ("<p class='promo'>Buy now<p>Story one is here.</p><p>Story two.</p>", "Story one is here. Story two."),
+    (
+        "<article><h1>Title</h1><p class='related-work'>Earlier work.</p><section id='notice-of-appeal'><p>An appeal.</p></section></article>",
+        "Title Earlier work. An appeal.",
+    ),
+    ("<div class=ad>Buy<div>The story goes on for long.</div>", "The story goes on for long."),
+    ("<form><div class=menu><a href=x>Home</a></div><p>A story within a form.</p><p>More of it.</p></form>", "A story within a form. More of it."),
+    ("<ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul><h1><a href=/s>Title</a></h1><p>Text of the story.", "Title Text of the story."),
+    ("<p>Story.</p><div class='comments'><p>A comment longer than the whole story, by far.</p></div>", "Story."),
+    ("<article><p>Short.</p></article><footer>A footer without an end that is longer than the article", "Short."),
+]
+
+
+@pytest.mark.parametrize(("page", "text"), MALFORMED)
+def test_main_text_of_malformed_and_misleading_pages(page, text):
+    assert extract.main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<div>", "<p ", "<div class=ad>", "<a href='", "<! ", "<p class=x>a", "<section id=menu>a</p>", "</div>"])
+def test_main_text_takes_time_in_proportion_to_a_broken_page(part):
+    def seconds(size):
+        started = time.process_time()
+        extract.main_text(part * (size // len(part)))
+        return time.process_time() - started
+
+    assert seconds(800_000) < 20 * (seconds(100_000) + 0.02)
+
+
 def test_flow_prefers_fewer_repeats_and_meets_quotas():
     patterns = {"a": (["a"], 100), "ab": (["a", "b"], 100), "b": (["b"], 10)}
     assert mixing.plan_flow(patterns, {"a": 100, "b": 110}) == {"a": 100, "ab": 100, "b": 10}
