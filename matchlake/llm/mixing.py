@@ -229,10 +229,13 @@ def copies(rows: DataFrame, planned: DataFrame, pattern: Column, drawn: Column,
     The plan has one row per membership pattern and comes from the driver's
     memory, so it is broadcast.
     """
-    planned = planned.select([F.col(c).alias(f"{name}_{c}") for c in planned.columns])
-    extra = _in_part(drawn, size, f"{name}_")
-    joined = rows.join(F.broadcast(planned), pattern == F.col(f"{name}_pattern"), "left")
-    return joined.withColumn(name, F.col(f"{name}_whole") + extra.cast("int")).drop(*planned.columns)
+    prefix = f"{name}_"
+    while any(column.lower().startswith(prefix.lower()) for column in rows.columns):
+        prefix += "_"
+    planned = planned.select([F.col(c).alias(f"{prefix}{c}") for c in planned.columns])
+    extra = _in_part(drawn, size, prefix)
+    joined = rows.join(F.broadcast(planned), pattern == F.col(f"{prefix}pattern"), "left")
+    return joined.withColumn(name, F.col(f"{prefix}whole") + extra.cast("int")).drop(*planned.columns)
 
 
 def mixed(docs: DataFrame, sources: Column, quotas_of, seed: int = 0) -> DataFrame:

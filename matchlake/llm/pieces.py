@@ -33,6 +33,7 @@ SPACE = "▁"  # stands for a space inside pieces
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 UNKNOWN_PENALTY = 10.0  # an unknown character scores this much below the worst piece
+SEGMENTS = 400_000  # stretches of letters remembered per worker
 UNKNOWN_TEXT = " ⁇ "  # what an unknown piece decodes to
 
 
@@ -66,7 +67,7 @@ class PieceModel:
         self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.by_word = bool(self.bytes) and not any(pair[1] == SPACE != pair[0] for pair in self.joined)
         self.words = WordIds(lambda word: self._word(SPACE + word))
-        self.segments = Recent(lambda part: array("i", self.segment(part)).tobytes())
+        self.segments = Recent(lambda part: array("i", self.segment(part)).tobytes(), SEGMENTS)
         self.parts: dict[str, tuple[str, str] | None] = {}
         self.borders = Recent(self._border_holds)  # by the ids of two neighbours
 

@@ -63,13 +63,15 @@ def statistics(text: str | None) -> list[float]:
 def isotonic(raw: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Knots of the non-decreasing least-squares fit of ``label`` on ``raw``.
 
-    Adjacent blocks merge while they are out of order. Each block gives one
-    knot at its mean raw score; in between, scores interpolate, so that the
+    Equal raw scores are one block from the start, with the mean of their
+    labels. Adjacent blocks merge while they are out of order. Each block gives
+    one knot at its mean raw score; in between, scores interpolate, so that the
     calibrated scores keep the order of the raw ones.
     """
     blocks: list[list[float]] = []
-    for x, y in sorted(zip(raw.tolist(), label.tolist(), strict=True)):
-        blocks.append([x, y, 1.0])
+    scores, place, sizes = np.unique(raw, return_inverse=True, return_counts=True)
+    for x, y, n in zip(scores.tolist(), np.bincount(place, label).tolist(), sizes.tolist(), strict=True):
+        blocks.append([x * n, y, float(n)])
         while len(blocks) > 1 and blocks[-2][1] * blocks[-1][2] >= blocks[-1][1] * blocks[-2][2]:
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last, strict=True)]

@@ -49,6 +49,7 @@ ENCODINGS = [  # name, characters in order of value
 LEVEL = 0.0001  # share of false finds among the random tokens of a text
 WORD_PAIRS = 0.065  # chance that two characters of ordinary words are equal; higher in small alphabets
 WORD_CHANGES = 0.3  # chance that character kind changes between neighbours in names and paths
+NUMBER_CHANGES = 0.1  # the same where letters have one case and only numbers interrupt them
 WORD_CORRELATION = 0.3  # serial correlation of characters' places in names and paths
 PART = 1000  # characters of a longer token that are tested at once
 REPEATED = re.compile(r"(.)\1{7,}", re.S)  # filling, such as the zeros that a file starts with
@@ -92,7 +93,7 @@ def _p_value(token: str) -> float:
     equal_pairs = round((chi_squared + n) * n / len(alphabet) - n) // 2
     uniform = _poisson_at_most(equal_pairs, max(WORD_PAIRS, 2.5 / len(alphabet)) * n * (n - 1) / 2)
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    runs = _binomial_at_least(changes, n - 1, WORD_CHANGES)
+    runs = _binomial_at_least(changes, n - 1, NUMBER_CHANGES if len(alphabet) < 40 else WORD_CHANGES)
     place = np.array([alphabet.index(c) for c in token], dtype=float)
     if place[1:].std() == 0 or place[:-1].std() == 0:
         return 1.0

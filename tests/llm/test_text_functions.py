@@ -181,6 +181,26 @@ def test_isotonic_fit_never_falls():
     assert (np.diff(x) > 0).all() and (np.diff(y) > 0).all() and 0 <= y.min() and y.max() <= 1
 
 
+def test_isotonic_fit_of_equal_scores_is_their_mean():
+    x, y = quality.isotonic(np.full(15, 0.4), np.array([1.0] * 5 + [0.0] * 10))
+    assert x == pytest.approx([0.4]) and y == pytest.approx([1 / 3])
+    x, y = quality.isotonic(np.array([0.1, 0.1, 0.7, 0.7]), np.array([0.0, 1.0, 1.0, 1.0]))
+    assert x == pytest.approx([0.1, 0.7]) and y == pytest.approx([0.5, 1.0])
+
+
+@pytest.mark.parametrize("alphabet", [chars for _, chars in secrets.ENCODINGS[2:]])
+def test_most_random_keys_are_found(alphabet):
+    """Keys are made up for the test, 32 characters each."""
+    rng = random.Random(6)
+    found = [secrets.random_tokens(f"key {''.join(rng.choices(alphabet.rstrip('+/-_'), k=32))} end") for _ in range(300)]
+    assert sum(map(bool, found)) >= 0.88 * len(found)
+
+
+def test_names_and_paths_are_not_random():
+    plain = "partition_overwrite_mode_dynamic org/apache/spark/sql/catalyst/expressions userSessionTimeoutInMilliseconds 2021-09-01-annual-report-final"
+    assert not secrets.random_tokens(plain)
+
+
 def test_ngrams_ignore_what_is_no_letter():
     assert language.ngrams("Ab, 1c").tolist() == language.ngrams("ab c").tolist()
     assert not len(language.ngrams("12 !? \n"))

@@ -79,6 +79,7 @@ def test_one_document_of_each_group_stays(docs):
 
 
 def test_mix_meets_targets_and_repeats_rows(docs):
+    docs = docs.withColumn("copies_pattern", F.lit(1))
     mix = mixing.mixed(docs, F.array("source"), lambda sizes: {s: 2.5 * n if s else n / 2 for s, n in sizes.items()})
     assert mix.columns == docs.columns
     taken = {r.source: r.n for r in mix.groupBy("source").agg(F.sum(mixing.words(F.col("text"))).alias("n")).collect()}
