@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -31,7 +32,7 @@ from matchlake.llm.common import slices, stored
 from matchlake.llm.tokens import _byte_letters
 
 SPACE = "▁"  # stands for a space inside pieces
-WORDS = 300_000  # words remembered per worker
+WORDS = 200_000  # words remembered per worker
 TOGETHER = 2000  # new words encoded at once
 # How byte-level tokenizers split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -117,9 +118,9 @@ class Alignment:
         self.second = SentencePieceProcessor(model_file=second)
         self.a = self.first.vocabulary
         self.b = Vocabulary({i: self._piece(i) for i in range(self.second.get_piece_size())})
-        pairs = {(a, b) for a, token in self.a.spelt.items() for b in self.b.ending(token)}
-        pairs |= {(a, b) for b, token in self.b.spelt.items() for a in self.a.ending(token)}
-        self.pairs = np.array(sorted(a << 32 | b for a, b in pairs), dtype=np.int64)
+        found = array("q", (a << 32 | b for a, token in self.a.spelt.items() for b in self.b.ending(token)))
+        found.extend(a << 32 | b for b, token in self.b.spelt.items() for a in self.a.ending(token))
+        self.pairs = np.unique(np.array(found))
         numbers = [list(map(str, range(len(vocabulary.sizes)))) for vocabulary in (self.a, self.b)]
         self.written = [f"{i}{sign}" for ids, signs in zip(numbers, (",|", ",;"), strict=True) for sign in signs for i in ids]
         self.lengths = np.array(list(map(len, self.written)))
@@ -242,7 +243,7 @@ def _rows(first: str, second: str, digest: bool):
     def rows(batches):
         pair = load(first, second)
         for batch in batches:
-            for part in slices(batch, rows=1000, size=2 << 20):
+            for part in slices(batch, rows=1000, size=1 << 20):
                 a, b, links, groups = zip(*pair.align(part["text"].to_pylist()), strict=True)
                 if digest:
                     groups = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups]
