@@ -34,12 +34,6 @@ def _whole(vector: str) -> Column:
     return F.coalesce(F.forall(vector, lambda x: x.isNotNull()), F.lit(False))
 
 
-def _distances(vectors: pd.Series, pivots: np.ndarray) -> np.ndarray:
-    points = np.stack(vectors.to_numpy()).astype(float)
-    square = (points**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * points @ pivots.T
-    return np.sqrt(np.maximum(square, 0))
-
-
 def metric_nearest(
     targets: DataFrame,
     candidates: DataFrame,
@@ -67,9 +61,14 @@ def metric_nearest(
         return targets.join(candidates, F.lit(False)).select("*", F.lit(0.0).alias("distance"), F.lit(1).alias("rank"))
     pivots = np.array([row[0] for row in chosen], dtype=float)
 
+    def distances(vectors: pd.Series) -> np.ndarray:
+        points = np.stack(vectors.to_numpy()).astype(float)
+        square = (points**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * points @ pivots.T
+        return np.sqrt(np.maximum(square, 0))
+
     @F.pandas_udf("_cell int, _radius double")
     def home(vectors: pd.Series) -> pd.DataFrame:
-        away = _distances(vectors, pivots)
+        away = distances(vectors)
         return pd.DataFrame({"_cell": away.argmin(axis=1), "_radius": away.min(axis=1)})
 
     indexed = candidates.withColumn("_home", home(candidate_vector)).select(*candidates.columns, "_home.*")
@@ -79,7 +78,7 @@ def metric_nearest(
 
     @F.pandas_udf("array<int>")
     def next_cells(vectors: pd.Series) -> pd.Series:
-        order = np.argsort(_distances(vectors, pivots), axis=1)
+        order = np.argsort(distances(vectors), axis=1)
         enough = (np.cumsum(sizes[order], axis=1) < FIRST_LOOK * k).sum(axis=1) + 1
         return pd.Series([cells[:n] for cells, n in zip(order.astype(np.int32), enough, strict=True)])
 
@@ -95,7 +94,7 @@ def metric_nearest(
 
     @F.pandas_udf("array<long>")
     def rings(vectors: pd.Series, bound: pd.Series) -> pd.Series:
-        away, limit = _distances(vectors, pivots), bound.to_numpy()[:, None]
+        away, limit = distances(vectors), bound.to_numpy()[:, None]
         closest = away.min(axis=1, keepdims=True)
         open_ = (away - reach <= limit) & (away - closest <= 2 * limit) & (sizes > 0)
         first = np.floor(np.maximum(away - limit, 0) / width)
