@@ -370,9 +370,9 @@ FACT_EVENTS_COLUMNS = [
 def attach_event_type(flat: DataFrame, event_types: DataFrame) -> DataFrame:
     """Left-join flattened events to the type dimension on type id and null-safe subtype id.
 
-    The dimension is one row per vocabulary pair; it is broadcast after a
-    size check, so the event side is never shuffled for this lookup. No event
-    is dropped: an unknown pair keeps a NULL key.
+    The dimension is one row per vocabulary pair. Callers pass it as a stored
+    table, so Spark knows its size and broadcasts it while it is small. No
+    event is dropped: an unknown pair keeps a NULL key.
     """
     types = (
         event_types.select(
