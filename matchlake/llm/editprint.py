@@ -9,7 +9,8 @@ a walk, picked by the characters that follow it, so walks cover texts with and
 without spaces alike and an edit disturbs only the walks near it. Each band
 samples a few steps of every walk, and the fingerprint keeps, for each of the
 band's bins, eight bits of the smallest sample hashed into it. Two texts
-share about as many bins as they share text.
+share about as many bins as they share text. Keys sampled from these bits find
+near copies, which the edit distance of the texts then confirms.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.common import slices, stored
+from matchlake.llm.graph import components
 
 STEPS = 32  # steps of a walk; it passes about half as many characters
 REACH = 8  # characters of a text within which at least one walk starts; a power of two
@@ -34,6 +36,7 @@ MOVES = RNG.integers(0, 2, (STEPS, 256), dtype=np.int64)
 SAMPLES = np.array([np.isin(np.arange(STEPS), RNG.permutation(STEPS)[:SAMPLED]) for _ in range(BANDS)])
 ODD = np.uint64(0x9E3779B97F4A7C15)
 KEYS = np.array([RNG.permutation(BANDS * BINS)[:4] for _ in range(64)])  # bins that make up each key of a text
+SHARED = 3  # equal keys that make two texts worth comparing
 BLOCK = 1000  # texts with the same key that are paired in one task
 
 
@@ -118,41 +121,86 @@ def _keys(prints: np.ndarray) -> np.ndarray:
     return sampled @ (1 << np.arange(0, 32, 8)) + (np.arange(len(KEYS)) << 32)
 
 
-def near_copies(docs: DataFrame, most: float = 0.02) -> DataFrame:
-    """Pairs of different texts that are few edits apart: doc_id, near_id and edits.
+def near_groups(docs: DataFrame, prints: DataFrame, most: float = 0.02) -> DataFrame:
+    """Groups of texts that are few edits apart: text_sha256 and near_id, one row per different text.
 
-    ``most`` is the largest edit distance, as a share of the longer text. An
-    id is the smallest of the documents with that text. Texts are compared
-    where one of their keys, samples of the fingerprint, is equal; two texts
-    that share two thirds of their walks miss each other about once in a
-    million, but texts of a few words have too few walks to be found surely.
+    ``prints`` is the stored result of :func:`compare_with_next` for ``docs``.
+    ``most`` is the largest edit distance of a link, as a share of the longer
+    text, and near_id the smallest doc_id that links lead to, the text's own
+    documents included. Null ids come last; null texts count as empty.
 
-    Texts with the same key are dealt into blocks, and each two blocks meet in
-    a group of their own, so a key that many texts share is spread over tasks
-    and no pair is left out.
-    """
+    Two texts are compared if at least ``SHARED`` of their keys, samples of
+    the fingerprint, are equal; texts that share two thirds of their walks
+    miss each other about once in ten thousand, but texts of a few words have
+    too few walks to be found surely.
 
-    @F.pandas_udf("array<long>")
-    def keys(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_keys(fingerprints(texts.tolist()))), dtype=object)
+    Each text is first compared with one other, the text that leads most of
+    its keys. That joins the copies of a text without pairing them. What is
+    left are keys whose texts lie in several groups: there, texts of different
+    groups meet in blocks, so a key that many share is spread over tasks.
+    """
 
-    texts = docs.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(F.min("doc_id").alias("doc_id"))
-    texts = stored(texts.select(F.sha2("text", 256).alias("id"), F.length("text").alias("size"), "doc_id", "text"), "near-texts")
-    rows = stored(texts.select("id", "size", F.explode(keys("text")).alias("key")), "near-keys")
-    shared = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
-    rows = rows.join(shared.drop("n"), "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    def keyed(batches):
+        for batch in batches:
+            for part in slices(batch):
+                rows = np.frombuffer(bytes.fromhex("".join(part["fingerprint"].to_pylist())), dtype=np.uint8)
+                found = _keys(rows.reshape(part.num_rows, -1))
+                repeated = [np.repeat(part[name].to_numpy(zero_copy_only=False), len(KEYS)) for name in ("id", "size")]
+                yield pa.record_batch([*repeated, found.ravel()], ["id", "size", "key"])
+
+    one = F.min(F.coalesce("doc_id", F.lit(2**63 - 1))).alias("doc_id")
+    texts = prints.groupBy("text_sha256", "fingerprint", F.col("n_chars").alias("size")).agg(one)
+    texts = stored(texts.withColumn("id", F.monotonically_increasing_id()), "near-texts")
+    long = texts.where((F.col("size") + 1) * most >= 1)  # shorter texts have no room for an edit
+    rows = stored(long.select("id", "size", "fingerprint").mapInArrow(keyed, "id long, size long, key long"), "near-keys")
+
+    first = rows.groupBy("key").agg(F.min(F.struct(F.col("id").alias("b"), F.col("size").alias("size_b"))).alias("first"), F.count("*").alias("n"))
+    led = rows.join(first.where("n > 1").select("key", "first.*"), "key").withColumnsRenamed({"id": "a", "size": "size_a"})
+    led = _sharing(led.where("a != b"), most)
+    led = led.groupBy("a").agg(F.max_by(F.struct("b", "allowed"), F.struct("shared", -F.col("b"))).alias("best"))
+    links = _verified(docs, texts, led.select("a", "best.*"))
+
+    roots = components(links).withColumnRenamed("node", "id")
+    rows = rows.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    rows = stored(rows, "near-roots")
+    open_ = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("root").alias("low"), F.max("root").alias("high"))
+    rows = rows.join(open_.where("low < high").select("key", "blocks"), "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = rows.select("key", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("block").alias("x"), every.alias("y"))
-    right = rows.select("key", F.col("id").alias("b"), F.col("size").alias("size_b"), every.alias("x"), F.col("block").alias("y"))
+    left = rows.select("key", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("root").alias("root_a"), F.col("block").alias("x"), every.alias("y"))
+    right = rows.select("key", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("root_b"), every.alias("x"), F.col("block").alias("y"))
+    rest = _sharing(left.join(right, ["key", "x", "y"]).where("a < b and root_a != root_b"), most)
+    more = _verified(docs, texts, rest.drop("shared"))
+
+    joined = components(links.union(more)).withColumnRenamed("node", "id")
+    known = texts.select("id", "text_sha256", "doc_id").join(joined, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    least = known.groupBy("root").agg(F.min("doc_id").alias("near_id"))
+    return known.join(least, "root").select("text_sha256", F.when(F.col("near_id") < 2**63 - 1, F.col("near_id")).alias("near_id"))
+
+
+def _sharing(pairs: DataFrame, most: float) -> DataFrame:
+    """Pairs of a and b, one row per equal key, that share enough keys and differ little enough in length."""
     allowed = F.floor(F.greatest("size_a", "size_b") * F.lit(most)).cast("int")
-    pairs = left.join(right, ["key", "x", "y"]).where((F.col("a") < F.col("b")) & (F.abs(F.col("size_a") - F.col("size_b")) <= allowed))
-    pairs = pairs.select("a", "b", allowed.alias("allowed")).distinct()
-    for side, name in (("a", "doc_id"), ("b", "near_id")):
-        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("doc_id").alias(name), F.col("text").alias(f"text_{side}")), side)
-    pairs = pairs.select("doc_id", "near_id", F.expr("levenshtein(text_a, text_b, allowed)").alias("edits")).where("edits >= 0")
-    turned = F.col("doc_id") > F.col("near_id")
-    ids = [F.when(turned, F.col(b)).otherwise(F.col(a)).alias(a) for a, b in (("doc_id", "near_id"), ("near_id", "doc_id"))]
-    return pairs.select(*ids, "edits")
+    pairs = pairs.withColumn("allowed", allowed).where(F.abs(F.col("size_a") - F.col("size_b")) <= F.col("allowed"))
+    return pairs.groupBy("a", "b", "allowed").agg(F.count("*").alias("shared")).where(F.col("shared") >= SHARED)
+
+
+def _verified(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of text ids (a, b) whose texts are at most ``allowed`` edits apart.
+
+    The distance is sought in narrow bands first, as close texts need no wide one.
+    """
+    pairs = stored(pairs, "near-pairs")
+    needed = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id").select("id", "doc_id", "text_sha256")
+    bodies = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    bodies = bodies.join(needed, "doc_id").where(F.sha2("text", 256) == F.col("text_sha256")).dropDuplicates(["doc_id", "id"])
+    bodies = stored(bodies.select("id", "text"), "near-bodies")
+    for side in ("a", "b"):
+        pairs = pairs.join(bodies.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    near, done = F.lit(False), 0
+    for band in (16, 256, 4096, 2**31 - 1):
+        distance = F.expr(f"levenshtein(text_a, text_b, least(allowed, {band}))")
+        near, done = near | ((F.col("allowed") > done) & (distance >= 0)), band
+    return stored(pairs.where(near).select("a", "b"), "near-links")
 
 
 def compare_with_next(docs: DataFrame) -> DataFrame:
@@ -204,7 +252,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
                 if held[0]:
                     return
 
-    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, text_sha256 string"
     return sent.mapInArrow(compare, schema)
 
 
@@ -224,5 +272,6 @@ def _compared(rows: list[tuple]) -> pa.RecordBatch:
             "edited_fingerprint": [row.tobytes().hex() for row in changed],
             "near_edited": likeness(prints[:-1], changed),
             "near_next": likeness(prints[:-1], prints[1:]),
+            "text_sha256": [hashlib.sha256(text.encode("utf-8", "replace")).hexdigest() for text in texts[:-1]],
         }
     )

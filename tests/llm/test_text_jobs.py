@@ -1,5 +1,6 @@
 """Whole operators on small tables with nulls, repeated rows, ties and clashing column names."""
 
+import hashlib
 import os
 import zlib
 
@@ -106,7 +107,7 @@ def test_following_document_is_found_across_ranges(docs):
     assert found[10].near_next == 0.0 and found[9].near_next == 1.0  # the next of 9 is null, which counts as empty
 
 
-def test_near_copies_equal_brute_force(spark, monkeypatch):
+def test_near_copy_groups_equal_brute_force(spark, monkeypatch):
     """Made-up texts with edited copies, and 30 copies of one text that share most keys."""
     monkeypatch.setattr(editprint, "BLOCK", 7)
     rng = np.random.default_rng(8)
@@ -116,14 +117,25 @@ def test_near_copies_equal_brute_force(spark, monkeypatch):
         texts.append(texts[i][:at] + "xyz"[: i % 3 + 1] + texts[i][at + 2 :])
     rows = [(i * 7 % 101, text) for i, text in enumerate([*texts, texts[0], "", None])]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    ids = {}
-    for i, text in rows:
-        ids[text or ""] = min(i, ids.get(text or "", i))
-    one = spark.createDataFrame([(i, text) for text, i in ids.items()], "doc_id long, text string")
-    both = one.crossJoin(one.select(F.col("doc_id").alias("near_id"), F.col("text").alias("other"))).where("doc_id < near_id")
-    both = both.select("doc_id", "near_id", F.levenshtein("text", "other").alias("edits"), F.greatest(F.length("text"), F.length("other")).alias("n"))
-    want = sorted((r.doc_id, r.near_id, r.edits) for r in both.where("edits <= floor(n * 0.02D)").collect())
-    assert len(want) > 400 and sorted(map(tuple, editprint.near_copies(table).collect())) == want
+    one = spark.createDataFrame(sorted({text or "" for _, text in rows}), "string").toDF("text")
+    both = one.crossJoin(one.select(F.col("text").alias("other"))).where("text < other")
+    both = both.where("levenshtein(text, other) <= floor(greatest(length(text), length(other)) * 0.02D)").collect()
+    group = {text or "": {text or ""} for _, text in rows}
+    for link in both:
+        joined = group[link.text] | group[link.other]
+        group.update(dict.fromkeys(joined, joined))
+    want = {hashlib.sha256(text.encode()).hexdigest(): min(i for i, other in rows if (other or "") in group[text]) for text in group}
+    found = editprint.near_groups(table, editprint.compare_with_next(table)).collect()
+    assert len(both) > 400 and len(found) == len(want) and {r.text_sha256: r.near_id for r in found} == want
+
+
+def test_near_copies_of_few_and_odd_rows(spark):
+    """No rows, no links, repeated rows, and a null id, which comes last."""
+    text = "a made-up line about nothing much, long enough for one edit to be allowed "
+    for rows, want in ([], set()), ([(1, "x")], {1}), ([(None, text), (5, text + "!"), (5, text + "!"), (None, "alone")], {5, None}):
+        table = spark.createDataFrame(rows, "doc_id long, text string")
+        found = editprint.near_groups(table, editprint.compare_with_next(table)).collect()
+        assert {r.near_id for r in found} == want
 
 
 def test_every_row_gets_a_result(docs, spark):
