@@ -19,7 +19,7 @@ SQL_ORDER = [
     "stg_events", "stg_matches", "distinct_events", "player_match_stats", "possession_share",
     "team_match_totals", "team_fixtures", "team_match_stats", "player_pass_locations",
     "passing_network", "match_seasons", "player_season_aggregates", "player_minutes",
-    "player_season_per90", "pressing_recoveries", "player_xg_chain", "season_overview",
+    "player_season_per90", "player_on_off", "dimension_history", "pressing_recoveries", "player_xg_chain", "season_overview",
     "possession_trend", "match_comparison", "player_contributions", "network_centrality",
     "edge_frequency", "match_phase_stats", "xg_timeline", "shot_zones", "score_goal_reconciliation", "team_season_stats",
     "network_features", "team_season_features", "standardize_features", "attach_managers",

@@ -9,12 +9,14 @@ folder (``spark.checkpoint.dir``), replacing earlier contents.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators import audit, features, minutes, possessions, quality, reports, similarity, styles, threat
+from matchlake.operators import audit, features, history, league, marts, minutes, possessions, quality, reports, shot_model, similarity, staging, styles, threat
 from matchlake.plans import builds, partitioned
 from matchlake.plans.tables import MART_TABLES, Tables
 from matchlake.session import checkpoint_dir
@@ -185,6 +187,11 @@ def player_season_aggregates(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------- what players contribute
 
 
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every earlier name and country of players, teams, managers, referees and stadiums."""
+    return published(spark, root, "dimension_history", lambda t: history.dimension_history(t.matches, t.lineups))
+
+
 def player_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Minutes on the pitch per match, team and player."""
     return published(spark, root, "player_minutes", lambda t: minutes.player_minutes(t.lineups, minutes.match_ends(t.stg_events)))
@@ -223,9 +230,38 @@ def pressing_recoveries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _shots(t: Tables) -> DataFrame:
+    """Staged shots, whole-row repeats removed; only shots are shuffled for that."""
+    return staging.distinct_events(marts.events_of_type(t.stg_events, t.dim_event_type, "Shot"))
+
+
+def player_on_off(spark: SparkSession, root: str) -> DataFrame:
+    """A team's xG balance with and without each player on the pitch, per season."""
+    return published(
+        spark, root, "player_on_off", lambda t: minutes.player_on_off(t.lineups, minutes.match_ends(t.stg_events), _shots(t), t.match_seasons)
+    )
+
+
+def shot_quality_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the expected-goals model, save it in a folder of its own and value every shot with the saved model."""
+    shots = published(spark, root, "located_shots", lambda t: shot_model.located_shots(t.fact_events, t.dim_event_type))
+    if shots.isEmpty():
+        return shots.select("event_id", "match_id", "shot_xg", F.lit(None).cast("double").alias("model_xg"))
+    path = f"{checkpoint_dir(spark)}/matchlake/models/shot_quality-{uuid.uuid4().hex}"
+    shot_model.fit(shots).save(path)
+    return saved(spark, shot_model.value(PipelineModel.load(path), shots), "shot_values")
+
+
 # ----------------------------------------------------------------- reports
 
 
+def expected_points_table(spark: SparkSession, root: str) -> DataFrame:
+    """League tables with the points that each team's chances deserved."""
+    return published(
+        spark, root, "expected_points_table", lambda t: league.expected_points_table(t.stg_matches, t.match_seasons, t.stg_events, _shots(t))
+    )
+
+
 def season_overview(spark: SparkSession, root: str) -> DataFrame:
     return published(
         spark, root, "season_overview", lambda t: reports.season_overview(t.team_match_stats), keep_events=True
