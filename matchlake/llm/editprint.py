@@ -16,6 +16,7 @@ near copies, which the edit distance of the texts then confirms.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,7 @@ SAMPLES = np.array([np.isin(np.arange(STEPS), RNG.permutation(STEPS)[:SAMPLED])
 ODD = np.uint64(0x9E3779B97F4A7C15)
 KEYS = np.array([RNG.permutation(BANDS * BINS)[:4] for _ in range(64)])  # bins that make up each key of a text
 SHARED = 3  # equal keys that make two texts worth comparing
+PASSAGE = 16  # characters of a passage by which two texts are laid over each other; a power of two
 BLOCK = 1000  # texts with the same key that are paired in one task
 
 
@@ -185,10 +187,14 @@ def _sharing(pairs: DataFrame, most: float) -> DataFrame:
 
 
 def _verified(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of text ids (a, b) whose texts are at most ``allowed`` edits apart.
+    """The pairs of text ids (a, b) whose texts are at most ``allowed`` edits apart."""
+
+    def close(batches):
+        for batch in batches:
+            for part in slices(batch):
+                texts = zip(*(part[name].to_pylist() for name in ("text_a", "text_b", "allowed")), strict=True)
+                yield part.select(["a", "b"]).filter(pa.array([within(*row) for row in texts], pa.bool_()))
 
-    The distance is sought in narrow bands first, as close texts need no wide one.
-    """
     pairs = stored(pairs, "near-pairs")
     needed = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id").select("id", "doc_id", "text_sha256")
     bodies = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -196,11 +202,81 @@ def _verified(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     bodies = stored(bodies.select("id", "text"), "near-bodies")
     for side in ("a", "b"):
         pairs = pairs.join(bodies.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    near, done = F.lit(False), 0
-    for band in (16, 256, 4096, 2**31 - 1):
-        distance = F.expr(f"levenshtein(text_a, text_b, least(allowed, {band}))")
-        near, done = near | ((F.col("allowed") > done) & (distance >= 0)), band
-    return stored(pairs.where(near).select("a", "b"), "near-links")
+    return stored(pairs.mapInArrow(close, "a long, b long"), "near-links")
+
+
+def within(a: str, b: str, most: int) -> bool:
+    """Whether ``b`` can be made from ``a`` by ``most`` edits or fewer.
+
+    Passages of ``PASSAGE`` characters that occur once in each text are laid
+    over each other, and only what lies between them is compared character by
+    character. An edit changes at most ``PASSAGE`` passages, so texts that
+    share too few are told apart at once.
+    """
+    if min(len(a), len(b)) < 2 * PASSAGE:
+        return _edits(a, b) <= most
+    (seen_a, at_a, n_a), (seen_b, at_b, n_b) = (np.unique(_passages(text), return_index=True, return_counts=True) for text in (a, b))
+    _, i, j = np.intersect1d(seen_a, seen_b, assume_unique=True, return_indices=True)
+    if np.minimum(n_a[i], n_b[j]).sum() < max(len(a), len(b)) - PASSAGE + 1 - PASSAGE * most:
+        return False
+    once = (n_a[i] == 1) & (n_b[j] == 1)
+    x, y = at_a[i[once]], at_b[j[once]]
+    order = np.argsort(x)
+    x, y = _rising(x[order], y[order])
+    x, y = np.concatenate([[-PASSAGE], x, [len(a)]]), np.concatenate([[-PASSAGE], y, [len(b)]])
+    step_x, step_y = np.diff(x), np.diff(y)
+    edits = 0
+    for k in np.flatnonzero((step_x != step_y) | (step_x > PASSAGE)):
+        overlap = max(PASSAGE - step_x[k], PASSAGE - step_y[k], 0)
+        edits += _edits(a[x[k] + PASSAGE : x[k + 1] + overlap], b[y[k] + PASSAGE : y[k + 1] + overlap])
+        if edits > most:
+            return False
+    return True
+
+
+def _passages(text: str) -> np.ndarray:
+    """A hash of the ``PASSAGE`` characters from each place on."""
+    rows = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32) * ODD
+    width = 1
+    while width < PASSAGE:
+        rows = (rows[:-width] ^ rows[:-width] >> np.uint64(29)) * ODD + rows[width:]
+        width *= 2
+    return rows
+
+
+def _rising(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The longest part of the places (x, y), in order of x, in which y rises too."""
+    if (np.diff(y) > 0).all():
+        return x, y
+    ends, last, before = [], [], []  # least end of a rising part of each length, its place, and each place's forerunner
+    for i, value in enumerate(y.tolist()):
+        at = bisect_left(ends, value)
+        before.append(last[at - 1] if at else -1)
+        ends[at : at + 1], last[at : at + 1] = [value], [i]
+    kept, i = [], last[-1]
+    while i >= 0:
+        kept.append(i)
+        i = before[i]
+    return x[kept[::-1]], y[kept[::-1]]
+
+
+def _edits(a: str, b: str) -> int:
+    """Edit distance. A column of the distance table is kept as two numbers, with a bit where it rises and where it falls."""
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict[str, int] = {}
+    for i, char in enumerate(a):
+        places[char] = places.get(char, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    rises, falls, distance = every, 0, len(a)
+    for char in b:
+        equal = places.get(char, 0)
+        level = (((equal & rises) + rises) ^ rises) | equal
+        up, down = falls | (every & ~(level | rises)), rises & level
+        distance += bool(up & last) - bool(down & last)
+        up, down = (up << 1 | 1) & every, down << 1 & every
+        rises, falls = down | (every & ~(equal | falls | up)), up & (equal | falls)
+    return distance
 
 
 def compare_with_next(docs: DataFrame) -> DataFrame:

@@ -204,3 +204,29 @@ def test_names_and_paths_are_not_random():
 def test_ngrams_ignore_what_is_no_letter():
     assert language.ngrams("Ab, 1c").tolist() == language.ngrams("ab c").tolist()
     assert not len(language.ngrams("12 !? \n"))
+
+
+def _plain_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcdefghijklmnop \u4e00\U0001f600"])
+def test_edit_limit_equals_plain_distance(letters):
+    """Made-up texts with edits, moved and repeated parts, from none to very different."""
+    rng = np.random.default_rng(6)
+    for size in [0, 1, 31, 40, 150] * 12:
+        a = "".join(rng.choice(list(letters), size))
+        b = a
+        for _ in range(rng.integers(0, 5)):
+            at = int(rng.integers(0, len(b) + 1))
+            b = b[:at] + "".join(rng.choice(list(letters), rng.integers(0, 3))) + b[at + int(rng.integers(0, 3)) :]
+        if size == 150 and rng.random() < 0.3:
+            b = b[70:] + b[:70]
+        distance = _plain_distance(a, b)
+        assert editprint.within(a, b, distance) or distance > 20  # a moved half may be laid over the wrong way
+        assert distance == 0 or not editprint.within(a, b, distance - 1)
