@@ -39,6 +39,14 @@ def test_json_files_give_the_same_tables(spark, scratch_dir):
         assert same_rows(rows_of(getattr(from_json, name)), rows_of(getattr(in_memory, name))), name
 
 
+def test_file_names_are_read_as_they_are(spark, scratch_dir):
+    names = {f"events/{name}.json" for name in ("1", "1 (1)", "50%20+é", "a#b")}  # made-up names of repeated downloads
+    for name in names:
+        _write(f"{scratch_dir}/{name}", [{"id": name}])
+    found = read_raw_json(spark, scratch_dir, "events").select("file_name", "id").collect()
+    assert {row.file_name for row in found} == names and all(row.file_name == row.id for row in found)
+
+
 def test_reading_named_event_files_only(spark, scratch_dir):
     from matchlake.operators import star
     from matchlake.plans.builds import read_event_files
