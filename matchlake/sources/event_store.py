@@ -8,10 +8,14 @@ so a load that stops halfway and runs again adds its rows once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchlake.operators import star
 from matchlake.schemas import raw_schema
@@ -19,6 +23,7 @@ from matchlake.sources.ledger import Ledger
 from matchlake.sources.sinks import remove_folder
 
 FULL = 256 << 20  # bytes from which a folder counts as large enough
+AT_ONCE = 8  # loads whose folders are written at the same time
 
 
 def stored_rows(raw_events: DataFrame) -> DataFrame:
@@ -54,32 +59,53 @@ class EventStore:
         """What the last load asked to remember."""
         return self.ledger.latest().get("remember", {})
 
+    @cached_property
+    def _schemas(self) -> dict[str, StructType]:
+        """Columns of the stored rows and of their event types."""
+        rows = stored_rows(self.ledger.spark.createDataFrame([], raw_schema("events")))
+        return {"events": rows.schema, "types": star.event_type_pairs_of_flat(rows).schema}
+
     def load(self, raw_events: DataFrame, remember: dict | None = None) -> None:
         """Add raw events, and replace what is remembered in the same step."""
+        self._add([raw_events], remember)
+
+    def load_each(self, arrivals: Iterable[DataFrame]) -> None:
+        """Add raw events that arrived one after the other, each as a load of its own.
+
+        Small loads leave most of a cluster idle, so the folders of several are
+        written at the same time. They enter the ledger one by one, in order;
+        if one fails, those before it stay and none after it enters.
+        """
+        self._add(arrivals)
+
+    def _add(self, arrivals: Iterable[DataFrame], remember: dict | None = None) -> None:
         newest = (self.ledger.numbers() or [0])[-1]
         record = self.ledger.read(newest) if newest else {"events": [], "types": [], "remember": {}}
+        record["remember"] = remember or record["remember"]
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            for events, types in pool.map(self._store, arrivals):
+                record["events"].append(events)
+                record["types"].append(types)
+                newest = self.ledger.add(record, newest)
+
+    def _store(self, raw_events: DataFrame) -> tuple[str, str]:
+        """Write raw events and their types to new folders."""
         events = self._write(stored_rows(raw_events))
-        types = self._write(star.event_type_pairs_of_flat(self._read([events])))
-        self.ledger.add(
-            {"events": [*record["events"], events], "types": [*record["types"], types], "remember": remember or record["remember"]}, newest
-        )
-
-    def _read(self, folders: list[str], schema=None) -> DataFrame:
-        spark = self.ledger.spark
-        schema = schema or stored_rows(spark.createDataFrame([], raw_schema("events"))).schema
+        return events, self._write(star.event_type_pairs_of_flat(self._read("events", [events])))
+
+    def _read(self, kind: str, folders: list[str]) -> DataFrame:
+        spark, schema = self.ledger.spark, self._schemas[kind]
         if not folders:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*map(self.ledger.path, folders))
 
     def rows(self) -> DataFrame:
         """All stored rows as they arrived, with ``source_file`` and ``file_modified``."""
-        return self._read(self.ledger.latest().get("events", []))
+        return self._read("events", self.ledger.latest().get("events", []))
 
     def event_types(self) -> DataFrame:
         """The event-type dimension over everything stored."""
-        folders = self.ledger.latest().get("types", [])
-        pairs = self._read(folders, star.event_type_pairs_of_flat(self._read([])).schema)
-        return star.dim_event_type_from_pairs(pairs.distinct())
+        return star.dim_event_type_from_pairs(self._read("types", self.ledger.latest().get("types", [])).distinct())
 
     def fact_events(self) -> DataFrame:
         """The stored rows as event facts, 39 columns, repeats kept."""
@@ -98,12 +124,12 @@ class EventStore:
         if not newest:
             return 0
         record, replaced = self.ledger.read(newest), []
-        for kind, schema in (("events", None), ("types", star.event_type_pairs_of_flat(self._read([])).schema)):
+        for kind in ("events", "types"):
             sizes = {folder: self.ledger.size(folder) for folder in record[kind]}
             small = [folder for folder in record[kind] if sizes[folder] < self.full]
             if len(small) < 2:
                 continue
-            rows, files = self._read(small, schema), -(-sum(sizes[folder] for folder in small) // self.full)
+            rows, files = self._read(kind, small), -(-sum(sizes[folder] for folder in small) // self.full)
             if kind == "events":
                 rows = rows.repartitionByRange(files, "match_id", "source_file").sortWithinPartitions("match_id")
             else:

@@ -63,8 +63,8 @@ class Ledger:
         half of it. ``after`` is the number of the record that this one builds
         on; if another writer was faster, the call fails and changes nothing.
         """
-        newest = (self.numbers() or [0])[-1]
-        draft, number = self._path(f"drafts/{uuid.uuid4().hex}"), (newest if after is None else after) + 1
+        after = (self.numbers() or [0])[-1] if after is None else after
+        draft, number = self._path(f"drafts/{uuid.uuid4().hex}"), after + 1
         stream = self._files.create(draft)
         stream.write(json.dumps(record).encode())
         stream.close()

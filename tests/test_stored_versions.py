@@ -57,6 +57,22 @@ def test_event_store_grows_and_merges_without_changing_rows(spark, data_dir, scr
     assert store.maintain() == 0 and merged.items() <= files_below(scratch_dir).items()
 
 
+def test_arrivals_written_side_by_side_enter_in_order(spark, data_dir, scratch_dir, monkeypatch):
+    events = read_landed(spark, f"{data_dir}/sf0.001", "events")
+    names = [row[0] for row in events.select("file_name").distinct().orderBy("file_name").collect()] * 2
+    store = EventStore.at(spark, scratch_dir)
+    store.load_each(events.where(F.col("file_name") == name) for name in names)
+    assert store.ledger.numbers() == list(range(1, len(names) + 1)) and store.rows().count() == 2 * events.count()
+    for folder, name in zip(store.ledger.latest()["events"], names, strict=True):
+        assert [row[0] for row in store._read("events", [folder]).select("source_file").distinct().collect()] == [name]
+
+    whole, write = store.ledger.latest(), EventStore._store
+    monkeypatch.setattr(EventStore, "_store", lambda self, rows: write(self, rows) if rows is not None else 1 / 0)
+    with pytest.raises(ZeroDivisionError):  # the second of three made-up arrivals fails
+        store.load_each([events, None, events])
+    assert store.ledger.latest()["events"][:-1] == whole["events"] and store.rows().count() == 3 * events.count()
+
+
 def test_one_season_reloads_alone(spark, data_dir, scratch_dir):
     t = Tables.from_landed(spark, f"{data_dir}/odd")
     events = partitioned.with_part(t.fact_events, t.dim_match, marts.match_seasons(t.dim_match)).cache()
