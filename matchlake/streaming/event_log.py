@@ -5,8 +5,8 @@ source file name and a ``bucket`` of their match. The table is partitioned by
 bucket and by the batch that wrote the rows, and every write replaces only
 its own (bucket, batch) partitions. Writing the same batch twice (a
 micro-batch replayed after a restart) therefore replaces rather than
-duplicates it, and jobs that only need some matches read only the buckets
-those matches fall in.
+duplicates it. A small table lists the matches of every batch, so jobs that
+need some matches read only the partitions that hold rows of them.
 
 The event-type key is attached when the log is read, from the type pairs of
 everything received so far, so a type first seen in a late file numbers the
@@ -22,13 +22,12 @@ from matchlake.operators import star
 from matchlake.schemas import raw_schema
 from matchlake.sources.sinks import TableStore
 
-# Number of match buckets: the unit of partial recomputation.
-DEFAULT_BUCKETS = 64
+# Number of match buckets: late rows of a match are joined by reading its bucket of earlier batches.
+DEFAULT_BUCKETS = 8
 
 
 def match_bucket(match_id: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Bucket of a row's match. All rows of a match share a bucket (rows without a
-    readable match id share one), so recomputing a bucket recomputes whole matches."""
+    """Bucket of a row's match. All rows of a match share a bucket; rows without a readable match id share one."""
     return F.pmod(F.xxhash64(match_id), F.lit(buckets)).cast("int")
 
 
@@ -63,6 +62,12 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def of_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows of the given matches (match_id); a NULL id stands for all rows without one."""
+    wanted = F.broadcast(matches.select(F.col("match_id").alias("wanted")))
+    return rows.join(wanted, F.col("match_id").eqNullSafe(F.col("wanted")), "left_semi")
+
+
 class EventLog:
     """Stored received events below ``store`` under the table name ``name``."""
 
@@ -80,40 +85,52 @@ class EventLog:
         """Distinct type pairs (with spellings) seen by each batch: a small table."""
         return self.store.path(f"{self.name}_types")
 
-    def write_batch(self, raw_events: DataFrame, batch_id: int) -> list[int]:
-        """Store one batch of raw events, replacing any earlier write of the same batch.
-
-        Returns the buckets the batch touched (at most ``buckets`` numbers).
-        """
-        rows = log_rows(raw_events, self.buckets).withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
-        rows = rows.persist()
+    @property
+    def matches_path(self) -> str:
+        """The matches of each batch and their buckets: a small table."""
+        return self.store.path(f"{self.name}_matches")
+
+    def write_batch(self, raw_events: DataFrame, batch_id: int) -> None:
+        """Store one batch of raw events, replacing any earlier write of the same batch."""
+        batch = F.lit(int(batch_id)).cast("bigint")
+        rows = log_rows(raw_events, self.buckets).withColumn("batch", batch).persist()
         try:
-            if rows.limit(1).count() == 0:
-                return []
+            if rows.isEmpty():
+                return
             write_partitions(rows, self.path, ["bucket", "batch"])
-            write_partitions(star.event_type_pairs_of_flat(rows).withColumn("batch", F.lit(int(batch_id)).cast("bigint")),
-                             self.types_path, ["batch"])
-            return sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
+            write_partitions(star.event_type_pairs_of_flat(rows).withColumn("batch", batch), self.types_path, ["batch"])
+            write_partitions(rows.select("match_id", "bucket", "batch").distinct(), self.matches_path, ["batch"])
         finally:
             rows.unpersist()
 
+    def matches(self, spark: SparkSession) -> DataFrame:
+        """match_id, bucket and batch of everything received: one row per match and batch."""
+        schema = "match_id bigint, bucket int, batch bigint"
+        if not path_exists(spark, self.matches_path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.matches_path)
+
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
 
-    def read(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
-        """The stored rows, optionally only of some buckets (partition pruning)."""
-        df = spark.read.parquet(self.path)
-        if buckets is not None:
-            df = df.where(F.col("bucket").isin([int(b) for b in buckets]))
-        return df
+    def read(self, spark: SparkSession, matches: DataFrame | None = None) -> DataFrame:
+        """The stored rows, optionally only those of some matches (match_id)."""
+        if matches is None:
+            return spark.read.parquet(self.path)
+        empty = log_rows(spark.createDataFrame([], raw_schema("events")), self.buckets).withColumn("batch", F.lit(0).cast("bigint"))
+        parts = of_matches(self.matches(spark), matches).select("bucket", "batch").distinct().collect()
+        if not parts:
+            return empty
+        paths = [f"{self.path}/bucket={part.bucket}/batch={part.batch}" for part in parts]
+        return of_matches(spark.read.schema(empty.schema).option("basePath", self.path).parquet(*paths), matches)
 
     def event_types(self, spark: SparkSession) -> DataFrame:
         """The event-type dimension over everything received so far."""
         pairs = spark.read.parquet(self.types_path).drop("batch").distinct()
         return star.dim_event_type_from_pairs(pairs)
 
-    def fact_events(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
-        """fact_events over the stored rows, keyed against all types received.
+    def fact_events(self, spark: SparkSession, matches: DataFrame | None = None) -> DataFrame:
+        """fact_events over the stored rows, or those of some matches, keyed against all types received.
 
         Before anything has been stored this is an empty, typed frame.
         """
@@ -122,5 +139,5 @@ class EventLog:
             pairs = star.event_type_pairs_of_flat(empty)
             joined = star.attach_event_type(empty, star.dim_event_type_from_pairs(pairs))
         else:
-            joined = star.attach_event_type(self.read(spark, buckets), self.event_types(spark))
+            joined = star.attach_event_type(self.read(spark, matches), self.event_types(spark))
         return joined.select(*star.FACT_EVENTS_COLUMNS)

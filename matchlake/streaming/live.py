@@ -5,16 +5,18 @@ and handle each micro-batch in ``foreachBatch``:
 
 * ``ingest_events`` appends the flattened events to the :class:`EventLog`;
 * ``live_scoreboard`` also recomputes goals, own goals, shoot-out goals and
-  shots for every match bucket the batch touched;
+  shots for every match the batch holds rows of;
 * ``live_team_match_stats`` reads event and match files as one stream and
-  recomputes team-per-match statistics for the touched buckets.
+  recomputes team-per-match statistics for those matches.
 
-Recomputing whole buckets from the stored log, instead of adding increments
+Recomputing whole matches from the stored log, instead of adding increments
 to running totals, is what makes late and repeated files safe: a re-sent
 file or a restarted batch yields the same rows again rather than counts
-added twice. Batches are keyed by their id, so a batch replayed from the
-checkpoint after a failure replaces its own earlier output. No watermark
-drops anything, so files that arrive months after their match still count.
+added twice. A batch adds the new rows of its matches to the live table, and
+readers take each match's rows from the last batch that touched it. Batches are
+keyed by their id, so a batch replayed from the checkpoint after a failure
+replaces its own earlier output. No watermark drops anything, so files that
+arrive months after their match still count.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from matchlake.operators import marts, reports, staging, star
 from matchlake.schemas import raw_schema
 from matchlake.sources.raw import raw_file_name
 from matchlake.sources.sinks import TableStore
-from matchlake.streaming.event_log import EventLog, match_bucket, path_exists, write_partitions
+from matchlake.streaming.event_log import DEFAULT_BUCKETS, EventLog, match_bucket, of_matches, path_exists, write_partitions
 
 
 def file_stream(
@@ -78,10 +80,10 @@ def ingest_events(
 # -------------------------------------------------------------- scoreboard
 
 
-def scoreboard_of_buckets(spark: SparkSession, log: EventLog, buckets: list[int]) -> DataFrame:
-    """Goals, own goals, shoot-out goals and shots per match and team of some buckets."""
+def scoreboard_of(spark: SparkSession, log: EventLog, matches: DataFrame) -> DataFrame:
+    """Goals, own goals, shoot-out goals and shots per match and team of some matches."""
     types = log.event_types(spark)
-    fact = log.fact_events(spark, buckets)
+    fact = log.fact_events(spark, matches)
     distinct = staging.distinct_events(staging.stg_events(fact))
     counts = reports.team_goal_counts(distinct, types)
     per_match = Window.partitionBy("match_id")
@@ -93,7 +95,6 @@ def scoreboard_of_buckets(spark: SparkSession, log: EventLog, buckets: list[int]
         (oga_total - F.col("own_goals_against")).alias("own_goals_for"),
         "shootout_goals",
         "shots",
-        match_bucket(F.col("match_id"), log.buckets).alias("bucket"),
     )
 
 
@@ -109,16 +110,25 @@ def live_scoreboard(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = log.write_batch(batch, batch_id)
-        if touched:
-            write_partitions(scoreboard_of_buckets(spark, log, touched), store.path(name), ["bucket"])
+        log.write_batch(batch, batch_id)
+        touched = log.matches(spark).where(F.col("batch") == batch_id).select("match_id")
+        write_current(scoreboard_of(spark, log, touched), touched, store.path(name), batch_id)
 
     return _start(events_stream, handle, checkpoint, available_now)
 
 
+def write_current(rows: DataFrame, matches: DataFrame, path: str, batch_id: int) -> None:
+    """Add what a batch makes of its matches to a live table; a match without result rows gets one that is not ``found``."""
+    rows = rows.withColumnRenamed("match_id", "of").withColumn("found", F.lit(True))
+    rows = matches.join(rows, F.col("match_id").eqNullSafe(F.col("of")), "left").drop("of")
+    write_partitions(rows.withColumn("batch", F.lit(int(batch_id)).cast("bigint")), path, ["batch"])
+
+
 def read_live_table(spark: SparkSession, store: TableStore, name: str) -> DataFrame:
-    """Current rows of a live table, without its bucket column."""
-    return spark.read.parquet(store.path(name)).drop("bucket")
+    """Current rows of a live table: those that the last batch with rows of their match made."""
+    latest = F.max("batch").over(Window.partitionBy("match_id"))
+    rows = spark.read.parquet(store.path(name)).withColumn("latest", latest)
+    return rows.where("batch = latest and found").drop("found", "batch", "latest")
 
 
 # ------------------------------------------------------ team match stats
@@ -127,31 +137,27 @@ def read_live_table(spark: SparkSession, store: TableStore, name: str) -> DataFr
 class MatchLog:
     """Stored received match records, partitioned by match bucket and batch."""
 
-    def __init__(self, store: TableStore, name: str = "match_log", buckets: int = 64):
+    def __init__(self, store: TableStore, name: str = "match_log", buckets: int = DEFAULT_BUCKETS):
         self.store, self.name, self.buckets = store, name, buckets
 
     @property
     def path(self) -> str:
         return self.store.path(self.name)
 
-    def write_batch(self, matches: DataFrame, batch_id: int) -> list[int]:
-        rows = matches.withColumn("bucket", match_bucket(F.col("match_id"), self.buckets)).withColumn(
-            "batch", F.lit(int(batch_id)).cast("bigint")
-        )
-        rows = rows.persist()
+    def write_batch(self, matches: DataFrame, batch_id: int) -> None:
+        rows = matches.withColumn("bucket", match_bucket(F.col("match_id"), self.buckets))
+        rows = rows.withColumn("batch", F.lit(int(batch_id)).cast("bigint")).persist()
         try:
-            if rows.limit(1).count() == 0:
-                return []
-            write_partitions(rows, self.path, ["bucket", "batch"])
-            return sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
+            if not rows.isEmpty():
+                write_partitions(rows, self.path, ["bucket", "batch"])
         finally:
             rows.unpersist()
 
-    def read(self, spark: SparkSession, buckets: list[int]) -> DataFrame | None:
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All received records, with the batch that brought them."""
         if not path_exists(spark, self.path):
-            return None
-        df = spark.read.parquet(self.path).where(F.col("bucket").isin([int(b) for b in buckets]))
-        return df.drop("bucket", "batch")
+            return spark.createDataFrame([], raw_schema("matches").add("batch", "long"))
+        return spark.read.schema(raw_schema("matches").add("bucket", "integer").add("batch", "long")).parquet(self.path).drop("bucket")
 
 
 LIVE_TEAM_COLUMNS = [
@@ -160,27 +166,22 @@ LIVE_TEAM_COLUMNS = [
 ]
 
 
-def team_stats_of_buckets(spark: SparkSession, log: EventLog, matches: MatchLog, buckets: list[int]) -> DataFrame | None:
-    """team_match_stats rows of the matches in some buckets."""
-    records = matches.read(spark, buckets)
-    if records is None:
-        return None
+def team_stats_of(spark: SparkSession, log: EventLog, records: DataFrame, distinct: DataFrame) -> DataFrame:
+    """team_match_stats rows of the matches that have these records and deduplicated events."""
     fixtures = marts.team_fixtures(staging.stg_matches(star.dim_match(records)))
     dim_team = star.dim_team(records)
-    fact = log.fact_events(spark, buckets)
     types = log.event_types(spark) if log.exists(spark) else star.dim_event_type_from_pairs(
-        star.event_type_pairs_of_flat(fact.select(
+        star.event_type_pairs_of_flat(distinct.select(
             F.lit(None).cast("bigint").alias("source_type_id"),
             F.lit(None).cast("string").alias("event_type_name"),
             F.lit(None).cast("bigint").alias("source_subtype_id"),
             F.lit(None).cast("string").alias("event_subtype_name"),
         ))
     )
-    distinct = staging.distinct_events(staging.stg_events(fact))
     totals = marts.team_match_totals(marts.player_match_measures(distinct, types))
     possession = marts.possession_share(distinct)
     stats = marts.team_match_stats(fixtures, totals, possession, dim_team)
-    return stats.select(*LIVE_TEAM_COLUMNS, match_bucket(F.col("match_id"), log.buckets).alias("bucket"))
+    return stats.select(*LIVE_TEAM_COLUMNS)
 
 
 def envelope(stream: DataFrame, family: str) -> DataFrame:
@@ -225,13 +226,17 @@ def live_team_match_stats(
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            touched = set(log.write_batch(open_envelope(batch, "events"), batch_id))
-            touched |= set(matches.write_batch(open_envelope(batch, "matches"), batch_id))
+            log.write_batch(open_envelope(batch, "events"), batch_id)
+            matches.write_batch(open_envelope(batch, "matches"), batch_id)
         finally:
             batch.unpersist()
-        if touched:
-            stats = team_stats_of_buckets(spark, log, matches, sorted(touched))
-            if stats is not None:
-                write_partitions(stats, store.path(name), ["bucket"])
+        records, now = matches.read(spark), F.col("batch") == batch_id
+        touched = log.matches(spark).where(now).select("match_id").union(records.where(now).select("match_id")).distinct()
+        records = of_matches(records.drop("batch"), touched)
+        distinct = staging.distinct_events(staging.stg_events(log.fact_events(spark, touched))).persist()  # read three times
+        try:
+            write_current(team_stats_of(spark, log, records, distinct), touched, store.path(name), batch_id)
+        finally:
+            distinct.unpersist()
 
     return _start(stream, handle, checkpoint, available_now)
