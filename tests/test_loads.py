@@ -80,6 +80,18 @@ def test_stream_with_restart_and_repeated_file(spark, data_dir, scratch_dir):
     assert same_rows(rows_of(board, cols), rows_of(want, cols))
 
 
+def test_a_batch_recomputes_only_its_own_matches(spark, data_dir, scratch_dir):
+    store = TableStore(f"{scratch_dir}/store")
+    files = _split_files(f"{data_dir}/sf0.001", "match_events")
+    _land([*files, files[0]], f"{scratch_dir}/events", 0)  # the first file is delivered a second time
+    stream = live.file_stream(spark, f"{scratch_dir}/events", "events", max_files_per_trigger=1)
+    _drain(live.live_scoreboard(stream, EventLog(store, buckets=1), store, f"{scratch_dir}/ckpt"))
+    written = spark.read.parquet(store.path("live_scoreboard")).groupBy("batch").agg(F.countDistinct("match_id").alias("n"))
+    assert [row.n for row in written.collect()] == [1] * (len(files) + 1)
+    board = live.read_live_table(spark, store, "live_scoreboard")
+    assert board.count() == board.select("match_id", "team_id").distinct().count() > 0
+
+
 def test_incremental_runs_equal_one_batch(spark, data_dir, scratch_dir):
     root = f"{data_dir}/odd"
     events, lineups = read_landed(spark, root, "events"), read_landed(spark, root, "lineups")
