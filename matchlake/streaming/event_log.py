@@ -1,12 +1,15 @@
 """The stored log of received events behind the live tables.
 
 Received raw events are flattened and stored with their type names, the
-source file name and a ``bucket`` of their match. The table is partitioned by
-bucket and by the batch that wrote the rows, and every write replaces only
-its own (bucket, batch) partitions. Writing the same batch twice (a
-micro-batch replayed after a restart) therefore replaces rather than
-duplicates it. A small table lists the matches of every batch, so jobs that
-need some matches read only the partitions that hold rows of them.
+source file name and a ``bucket`` of their match. Every batch has a folder of
+its own, a partition of the table, in which rows stay in the order of the raw files.
+Writing the same batch twice (a micro-batch replayed after a restart)
+therefore replaces rather than duplicates it. A small table lists the matches
+of every batch, so jobs that need some matches read only the batches that hold
+rows of them, and of these only the pages with their buckets.
+
+Each folder is written as a plain table: a write that also divides the rows
+into partitions sorts them first, which takes several times as long for rows this wide.
 
 The event-type key is attached when the log is read, from the type pairs of
 everything received so far, so a type first seen in a late file numbers the
@@ -22,7 +25,7 @@ from matchlake.operators import star
 from matchlake.schemas import raw_schema
 from matchlake.sources.sinks import TableStore
 
-# Number of match buckets: late rows of a match are joined by reading its bucket of earlier batches.
+# Number of match buckets: late rows of a match are joined by reading its bucket in earlier batches.
 DEFAULT_BUCKETS = 8
 
 
@@ -92,16 +95,19 @@ class EventLog:
 
     def write_batch(self, raw_events: DataFrame, batch_id: int) -> None:
         """Store one batch of raw events, replacing any earlier write of the same batch."""
+        if raw_events.isEmpty():
+            return
         batch = F.lit(int(batch_id)).cast("bigint")
-        rows = log_rows(raw_events, self.buckets).withColumn("batch", batch).persist()
-        try:
-            if rows.isEmpty():
-                return
-            write_partitions(rows, self.path, ["bucket", "batch"])
-            write_partitions(star.event_type_pairs_of_flat(rows).withColumn("batch", batch), self.types_path, ["batch"])
-            write_partitions(rows.select("match_id", "bucket", "batch").distinct(), self.matches_path, ["batch"])
-        finally:
-            rows.unpersist()
+        folder = f"{self.path}/batch={int(batch_id)}"
+        log_rows(raw_events, self.buckets).write.mode("overwrite").parquet(folder)
+        rows = self._batches(raw_events.sparkSession, [folder])
+        write_partitions(star.event_type_pairs_of_flat(rows).withColumn("batch", batch), self.types_path, ["batch"])
+        write_partitions(rows.select("match_id", "bucket", "batch").distinct(), self.matches_path, ["batch"])
+
+    def _batches(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        """The stored rows in these folders of the log; without any, an empty frame."""
+        empty = log_rows(spark.createDataFrame([], raw_schema("events")), self.buckets).withColumn("batch", F.lit(0).cast("bigint"))
+        return spark.read.schema(empty.schema).option("basePath", self.path).parquet(*paths) if paths else empty
 
     def matches(self, spark: SparkSession) -> DataFrame:
         """match_id, bucket and batch of everything received: one row per match and batch."""
@@ -117,12 +123,9 @@ class EventLog:
         """The stored rows, optionally only those of some matches (match_id)."""
         if matches is None:
             return spark.read.parquet(self.path)
-        empty = log_rows(spark.createDataFrame([], raw_schema("events")), self.buckets).withColumn("batch", F.lit(0).cast("bigint"))
         parts = of_matches(self.matches(spark), matches).select("bucket", "batch").distinct().collect()
-        if not parts:
-            return empty
-        paths = [f"{self.path}/bucket={part.bucket}/batch={part.batch}" for part in parts]
-        return of_matches(spark.read.schema(empty.schema).option("basePath", self.path).parquet(*paths), matches)
+        rows = self._batches(spark, [f"{self.path}/batch={batch}" for batch in sorted({part.batch for part in parts})])
+        return of_matches(rows.where(F.col("bucket").isin(sorted({part.bucket for part in parts}))), matches)
 
     def event_types(self, spark: SparkSession) -> DataFrame:
         """The event-type dimension over everything received so far."""

@@ -83,9 +83,8 @@ def ingest_events(
 def scoreboard_of(spark: SparkSession, log: EventLog, matches: DataFrame) -> DataFrame:
     """Goals, own goals, shoot-out goals and shots per match and team of some matches."""
     types = log.event_types(spark)
-    fact = log.fact_events(spark, matches)
-    distinct = staging.distinct_events(staging.stg_events(fact))
-    counts = reports.team_goal_counts(distinct, types)
+    rows = reports.goal_count_rows(staging.stg_events(log.fact_events(spark, matches)), types)
+    counts = reports.team_goal_counts(rows, types)
     per_match = Window.partitionBy("match_id")
     oga_total = F.sum("own_goals_against").over(per_match)
     return counts.select(

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from matchlake.operators import reports
 from matchlake.plans.incremental import IncrementalMatchLoad
 from matchlake.plans.tables import Tables
 from matchlake.sources.raw import read_landed
@@ -67,8 +68,6 @@ def test_stream_with_restart_and_repeated_file(spark, data_dir, scratch_dir):
     got = log.fact_events(spark)
     assert got.count() == expected_facts.count() + repeated.count()
     board = live.read_live_table(spark, store, "live_scoreboard")
-    from matchlake.operators import reports
-
     counts = reports.team_goal_counts(batch.distinct_events, batch.dim_event_type)
     own = counts.alias("a").join(counts.alias("b"), (F.col("a.match_id").eqNullSafe(F.col("b.match_id")))
                                  & (F.col("a.team_id") != F.col("b.team_id")), "left")
@@ -92,6 +91,19 @@ def test_a_batch_recomputes_only_its_own_matches(spark, data_dir, scratch_dir):
     assert board.count() == board.select("match_id", "team_id").distinct().count() > 0
 
 
+def test_goal_counts_need_few_rows(spark):
+    """Events that are not counted collapse to one row per team, also those without ids; the counts stay the same."""
+    types = spark.createDataFrame([(0, "Pass"), (1, "Shot"), (2, "Own Goal Against")], "event_type_sk long, event_type_name string")
+    schema = "match_id long, team_id long, event_id string, event_type_sk long, is_goal boolean, period long"
+    passes = [(match, team, f"p{i}", kind, False, 1) for match in (1, None) for team in (7, 8, None) for i in range(50) for kind in (0, None)]
+    counted = [(1, 7, "a", 1, True, 1), (1, 7, "b", 1, True, 5), (1, 8, "c", 2, False, 2), (None, 7, "d", 1, False, 4)]
+    staged = spark.createDataFrame([*passes, *counted, *counted], schema)
+    few = reports.goal_count_rows(staged, types)
+    assert few.count() == 6 + len(counted)
+    counts, want = (reports.team_goal_counts(rows, types) for rows in (few, staged.distinct()))
+    assert same_rows(rows_of(counts, counts.columns), rows_of(want, counts.columns))
+
+
 def test_incremental_runs_equal_one_batch(spark, data_dir, scratch_dir):
     root = f"{data_dir}/odd"
     events, lineups = read_landed(spark, root, "events"), read_landed(spark, root, "lineups")
