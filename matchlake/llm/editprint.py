@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.common import slices, stored
@@ -136,7 +137,8 @@ def near_groups(docs: DataFrame, prints: DataFrame, most: float = 0.02) -> DataF
     miss each other about once in ten thousand, but texts of a few words have
     too few walks to be found surely.
 
-    Each text is first compared with one other, the text that leads most of
+    Most keys belong to one text alone and are dropped as soon as that shows.
+    Each text is then compared with one other, the text that leads most of
     its keys. That joins the copies of a text without pairing them. What is
     left are keys whose texts lie in several groups: there, texts of different
     groups meet in blocks, so a key that many share is spread over tasks.
@@ -154,16 +156,18 @@ def near_groups(docs: DataFrame, prints: DataFrame, most: float = 0.02) -> DataF
     texts = prints.groupBy("text_sha256", "fingerprint", F.col("n_chars").alias("size")).agg(one)
     texts = stored(texts.withColumn("id", F.monotonically_increasing_id()), "near-texts")
     long = texts.where((F.col("size") + 1) * most >= 1)  # shorter texts have no room for an edit
-    rows = stored(long.select("id", "size", "fingerprint").mapInArrow(keyed, "id long, size long, key long"), "near-keys")
+    rows = long.select("id", "size", "fingerprint").mapInArrow(keyed, "id long, size long, key long")
+    first = F.min(F.struct(F.col("id").alias("b"), F.col("size").alias("size_b"))).over(Window.partitionBy("key"))
+    last = F.max("id").over(Window.partitionBy("key"))
+    rows = stored(rows.withColumns({"first": first, "last": last}).where("first.b < last").drop("last"), "near-keys")
 
-    first = rows.groupBy("key").agg(F.min(F.struct(F.col("id").alias("b"), F.col("size").alias("size_b"))).alias("first"), F.count("*").alias("n"))
-    led = rows.join(first.where("n > 1").select("key", "first.*"), "key").withColumnsRenamed({"id": "a", "size": "size_a"})
+    led = rows.select("key", F.col("id").alias("a"), F.col("size").alias("size_a"), "first.*")
     led = _sharing(led.where("a != b"), most)
     led = led.groupBy("a").agg(F.max_by(F.struct("b", "allowed"), F.struct("shared", -F.col("b"))).alias("best"))
     links = _verified(docs, texts, led.select("a", "best.*"))
 
     roots = components(links).withColumnRenamed("node", "id")
-    rows = rows.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    rows = rows.drop("first").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     rows = stored(rows, "near-roots")
     open_ = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("root").alias("low"), F.max("root").alias("high"))
     rows = rows.join(open_.where("low < high").select("key", "blocks"), "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
@@ -215,7 +219,7 @@ def within(a: str, b: str, most: int) -> bool:
     """
     if min(len(a), len(b)) < 2 * PASSAGE:
         return _edits(a, b) <= most
-    (seen_a, at_a, n_a), (seen_b, at_b, n_b) = (np.unique(_passages(text), return_index=True, return_counts=True) for text in (a, b))
+    (seen_a, at_a, n_a), (seen_b, at_b, n_b) = (_different(text) for text in (a, b))
     _, i, j = np.intersect1d(seen_a, seen_b, assume_unique=True, return_indices=True)
     if np.minimum(n_a[i], n_b[j]).sum() < max(len(a), len(b)) - PASSAGE + 1 - PASSAGE * most:
         return False
@@ -234,6 +238,12 @@ def within(a: str, b: str, most: int) -> bool:
     return True
 
 
+@lru_cache(maxsize=4)
+def _different(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A text's different passages, their first places and their counts; pairs that share a text follow each other."""
+    return np.unique(_passages(text), return_index=True, return_counts=True)
+
+
 def _passages(text: str) -> np.ndarray:
     """A hash of the ``PASSAGE`` characters from each place on."""
     rows = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32) * ODD

@@ -129,6 +129,17 @@ def test_near_copy_groups_equal_brute_force(spark, monkeypatch):
     assert len(both) > 400 and len(found) == len(want) and {r.text_sha256: r.near_id for r in found} == want
 
 
+def test_keys_that_one_text_has_alone_are_not_stored(spark, monkeypatch):
+    """Made-up texts without near copies, and two that are near copies of each other."""
+    kept, store = {}, editprint.stored
+    monkeypatch.setattr(editprint, "stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(list("abcdefghij "), 900)) for _ in range(20)]
+    table = spark.createDataFrame([*enumerate(texts), (20, texts[0][:500] + "x" + texts[0][500:])], "doc_id long, text string")
+    found = editprint.near_groups(table, editprint.compare_with_next(table)).collect()
+    assert len({r.near_id for r in found}) == 20 and 0 < kept["near-keys"].count() <= 2 * len(editprint.KEYS)
+
+
 def test_near_copies_of_few_and_odd_rows(spark):
     """No rows, no links, repeated rows, and a null id, which comes last."""
     text = "a made-up line about nothing much, long enough for one edit to be allowed "
