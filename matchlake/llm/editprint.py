@@ -40,7 +40,8 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 KEYS = np.array([RNG.permutation(BANDS * BINS)[:4] for _ in range(64)])  # bins that make up each key of a text
 SHARED = 3  # equal keys that make two texts worth comparing
 PASSAGE = 16  # characters of a passage by which two texts are laid over each other; a power of two
-BLOCK = 1000  # texts with the same key that are paired in one task
+DETAIL = 8  # characters of a passage that tells in what a text differs from another; a power of two
+BLOCK = 1000  # texts or teams with the same key that are paired in one task
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
@@ -132,16 +133,22 @@ def near_groups(docs: DataFrame, prints: DataFrame, most: float = 0.02) -> DataF
     text, and near_id the smallest doc_id that links lead to, the text's own
     documents included. Null ids come last; null texts count as empty.
 
-    Two texts are compared if at least ``SHARED`` of their keys, samples of
-    the fingerprint, are equal; texts that share two thirds of their walks
+    Two texts are worth comparing if at least ``SHARED`` of their keys, samples
+    of the fingerprint, are equal; texts that share two thirds of their walks
     miss each other about once in ten thousand, but texts of a few words have
     too few walks to be found surely.
 
     Most keys belong to one text alone and are dropped as soon as that shows.
-    Each text is then compared with one other, the text that leads most of
-    its keys. That joins the copies of a text without pairing them. What is
-    left are keys whose texts lie in several groups: there, texts of different
-    groups meet in blocks, so a key that many share is spread over tasks.
+    The others join texts to families. Each text is compared with the head of
+    its family, the text whose keys are the most common, and the passages in
+    which it differs from the head are noted. Two texts of a family that are
+    near copies are as a rule both linked to the head or differ from it in the
+    same passage. The texts that share a difference are compared with one of them,
+    too, the one most like the others, and differences from it noted. So a
+    large family of texts that are alike is not compared pair by pair; only
+    texts are that share a rare difference, or enough keys across families.
+    Near copies that differ from those texts in the same place but by other
+    characters, such as two names where the others have none, can be missed.
     """
 
     def keyed(batches):
@@ -152,61 +159,119 @@ def near_groups(docs: DataFrame, prints: DataFrame, most: float = 0.02) -> DataF
                 repeated = [np.repeat(part[name].to_numpy(zero_copy_only=False), len(KEYS)) for name in ("id", "size")]
                 yield pa.record_batch([*repeated, found.ravel()], ["id", "size", "key"])
 
+    def close(batches):
+        for batch in batches:
+            for part in slices(batch):
+                texts = zip(part["text_a"].to_pylist(), part["text_b"].to_pylist(), strict=True)
+                near = [within(a, b, int(max(len(a), len(b)) * most)) for a, b in texts]
+                yield part.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
     one = F.min(F.coalesce("doc_id", F.lit(2**63 - 1))).alias("doc_id")
     texts = prints.groupBy("text_sha256", "fingerprint", F.col("n_chars").alias("size")).agg(one)
     texts = stored(texts.withColumn("id", F.monotonically_increasing_id()), "near-texts")
     long = texts.where((F.col("size") + 1) * most >= 1)  # shorter texts have no room for an edit
     rows = long.select("id", "size", "fingerprint").mapInArrow(keyed, "id long, size long, key long")
-    first = F.min(F.struct(F.col("id").alias("b"), F.col("size").alias("size_b"))).over(Window.partitionBy("key"))
-    last = F.max("id").over(Window.partitionBy("key"))
-    rows = stored(rows.withColumns({"first": first, "last": last}).where("first.b < last").drop("last"), "near-keys")
-
-    led = rows.select("key", F.col("id").alias("a"), F.col("size").alias("size_a"), "first.*")
-    led = _sharing(led.where("a != b"), most)
-    led = led.groupBy("a").agg(F.max_by(F.struct("b", "allowed"), F.struct("shared", -F.col("b"))).alias("best"))
-    links = _verified(docs, texts, led.select("a", "best.*"))
-
-    roots = components(links).withColumnRenamed("node", "id")
-    rows = rows.drop("first").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    rows = stored(rows, "near-roots")
-    open_ = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("root").alias("low"), F.max("root").alias("high"))
-    rows = rows.join(open_.where("low < high").select("key", "blocks"), "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = rows.select("key", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("root").alias("root_a"), F.col("block").alias("x"), every.alias("y"))
-    right = rows.select("key", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("root_b"), every.alias("x"), F.col("block").alias("y"))
-    rest = _sharing(left.join(right, ["key", "x", "y"]).where("a < b and root_a != root_b"), most)
-    more = _verified(docs, texts, rest.drop("shared"))
-
-    joined = components(links.union(more)).withColumnRenamed("node", "id")
+    rows = rows.withColumn("owners", F.count("*").over(Window.partitionBy("key"))).where("owners > 1")
+    rows = stored(rows, "near-keys")
+
+    families = _families(rows)
+    first = _against(docs, texts, families.select(F.col("id").alias("a"), F.col("family").alias("b")), most)
+    rows = rows.join(families, "id", "left").select("key", "id", "size", F.coalesce("family", "id").alias("team"), F.col("id").alias("root"), F.lit(1).alias("weight"))
+
+    own = _differences(first)
+    own = own.withColumn("owners", F.count("*").over(Window.partitionBy("key"))).where("owners > 1")
+    total = F.sum("owners").over(Window.partitionBy("id"))
+    own = own.withColumn("unlike", F.col("owners") * F.col("differences") - 2 * total)  # least if it has what most of them have
+    own = stored(own.withColumn("lead", F.min(F.struct("unlike", "id")).over(Window.partitionBy("key"))["id"]), "near-own")
+    teams = stored(own.groupBy("id").agg(F.max(F.struct("owners", "lead"))["lead"].alias("team")), "near-teams")
+    second = _against(docs, texts, teams.select(F.col("id").alias("a"), F.col("team").alias("b")), most)
+
+    columns = ["key", "id", "size", "team", "root", F.lit(SHARED).alias("weight")]
+    rows = rows.union(own.join(teams, "id").select(columns)).union(_differences(second).withColumn("team", F.col("root")).select(columns))
+    more = _with_texts(docs, texts, _across_teams(rows, most)).mapInArrow(close, "a long, b long")
+    links = first.union(second).where("near").select("a", "b").union(more)
+
+    joined = components(links).withColumnRenamed("node", "id")
     known = texts.select("id", "text_sha256", "doc_id").join(joined, "id", "left").withColumn("root", F.coalesce("root", "id"))
     least = known.groupBy("root").agg(F.min("doc_id").alias("near_id"))
     return known.join(least, "root").select("text_sha256", F.when(F.col("near_id") < 2**63 - 1, F.col("near_id")).alias("near_id"))
 
 
-def _sharing(pairs: DataFrame, most: float) -> DataFrame:
-    """Pairs of a and b, one row per equal key, that share enough keys and differ little enough in length."""
-    allowed = F.floor(F.greatest("size_a", "size_b") * F.lit(most)).cast("int")
-    pairs = pairs.withColumn("allowed", allowed).where(F.abs(F.col("size_a") - F.col("size_b")) <= F.col("allowed"))
-    return pairs.groupBy("a", "b", "allowed").agg(F.count("*").alias("shared")).where(F.col("shared") >= SHARED)
+def _families(rows: DataFrame) -> DataFrame:
+    """Texts joined by equal keys, as (id, family); a family is named by its head, texts without one are left out.
 
+    Each text is joined to those that lead at least ``SHARED`` of its keys. A
+    key is led by the text that has the most keys in common with others.
+    """
+    rows = rows.withColumn("common", F.sum("owners").over(Window.partitionBy("id")))
+    rows = rows.withColumn("lead", F.max(F.struct("common", "id")).over(Window.partitionBy("key")))
+    kin = rows.where("id != lead.id").groupBy(F.col("id").alias("a"), "lead").agg(F.count("*").alias("shared"))
+    kin = stored(kin.where(F.col("shared") >= SHARED).select("a", F.col("lead.id").alias("b"), "lead"), "near-kin")
+    roots = components(kin.select("a", "b"))
+    roots = roots.union(roots.select("root", "root").distinct())
+    heads = kin.join(roots, kin["b"] == roots["node"]).groupBy("root").agg(F.max("lead")["id"].alias("family"))
+    return stored(roots.join(heads, "root").select(F.col("node").alias("id"), "family"), "near-families")
 
-def _verified(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of text ids (a, b) whose texts are at most ``allowed`` edits apart."""
 
-    def close(batches):
+def _against(docs: DataFrame, texts: DataFrame, pairs: DataFrame, most: float) -> DataFrame:
+    """For pairs of text ids (a, b): whether the texts are ``near`` copies, and passages in which a differs, its ``own``."""
+
+    def compared(batches):
         for batch in batches:
             for part in slices(batch):
-                texts = zip(*(part[name].to_pylist() for name in ("text_a", "text_b", "allowed")), strict=True)
-                yield part.select(["a", "b"]).filter(pa.array([within(*row) for row in texts], pa.bool_()))
+                texts = list(zip(part["text_a"].to_pylist(), part["text_b"].to_pylist(), strict=True))
+                near = pa.array([within(a, b, int(max(len(a), len(b)) * most)) for a, b in texts], pa.bool_())
+                size = pa.array([len(a) for a, _ in texts], pa.int64())
+                own = pa.array([_differing(a, b) for a, b in texts], pa.list_(pa.int64()))
+                yield pa.record_batch([part["a"], part["b"], near, size, own], ["a", "b", "near", "size", "own"])
+
+    pairs = _with_texts(docs, texts, pairs.where("a != b"))
+    return stored(pairs.mapInArrow(compared, "a long, b long, near boolean, size long, own array<long>"), "near-compared")
+
 
+def _differences(compared: DataFrame) -> DataFrame:
+    """One row per text and passage in which it differs from the text it was compared with; the key names both."""
+    root = F.when(F.col("near"), F.col("b")).otherwise(F.col("a")).alias("root")
+    rows = compared.select(F.col("a").alias("id"), "b", "size", root, F.size("own").alias("differences"), F.explode("own").alias("passage"))
+    return rows.withColumn("key", F.xxhash64("b", "passage")).drop("b", "passage")
+
+
+def _across_teams(rows: DataFrame, most: float) -> DataFrame:
+    """Pairs (a, b) of texts of different teams whose equal keys weigh ``SHARED`` or more and whose lengths allow a link.
+
+    A row first meets the other teams of its key and then their rows, so that
+    no time goes into pairs within a team. Texts with the same root are linked already. Both meetings are in blocks, which
+    spreads a key that many texts share over tasks.
+    """
+    teams = rows.groupBy("key", "team").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    shared = teams.groupBy("key").agg(F.count("*").alias("teams")).where("teams > 1")
+    teams = teams.join(shared.select("key", F.ceil(F.col("teams") / BLOCK).cast("int").alias("parts")), "key")
+    rows = stored(rows.join(teams, ["key", "team"]), "near-open")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    others = rows.select("key", F.col("team").alias("other"), "blocks", F.pmod(F.xxhash64("team"), "parts").cast("int").alias("part")).distinct()
+    left = rows.select("key", "weight", "team", F.col("root").alias("root_a"), F.col("id").alias("a"), F.col("size").alias("size_a"), every("parts").alias("part"))
+    left = left.join(others, ["key", "part"]).where("team < other").withColumn("block", every("blocks"))
+    right = rows.select("key", F.col("team").alias("other"), F.col("root").alias("root_b"), F.col("id").alias("b"), F.col("size").alias("size_b"), F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
+    allowed = F.floor(F.greatest("size_a", "size_b") * F.lit(most))
+    pairs = left.join(right, ["key", "other", "block"]).where("a != b and root_a != root_b").where(F.abs(F.col("size_a") - F.col("size_b")) <= allowed)
+    pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pairs.agg(F.sum("weight").alias("shared")).where(F.col("shared") >= SHARED).select("a", "b")
+
+
+def _with_texts(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs of text ids (a, b) with their texts, text_a and text_b."""
     pairs = stored(pairs, "near-pairs")
-    needed = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id").select("id", "doc_id", "text_sha256")
+    needed = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
+    needed = texts.join(needed, "id").select("id", "doc_id", "text_sha256")
     bodies = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     bodies = bodies.join(needed, "doc_id").where(F.sha2("text", 256) == F.col("text_sha256")).dropDuplicates(["doc_id", "id"])
     bodies = stored(bodies.select("id", "text"), "near-bodies")
     for side in ("a", "b"):
         pairs = pairs.join(bodies.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return stored(pairs.mapInArrow(close, "a long, b long"), "near-links")
+    return pairs
 
 
 def within(a: str, b: str, most: int) -> bool:
@@ -244,11 +309,25 @@ def _different(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.unique(_passages(text), return_index=True, return_counts=True)
 
 
-def _passages(text: str) -> np.ndarray:
-    """A hash of the ``PASSAGE`` characters from each place on."""
+def _differing(a: str, b: str) -> np.ndarray:
+    """Hashes of passages that ``a`` has more or less often than ``b``; every stretch of ``a`` that was edited has one."""
+    (own, n), (other, m) = _details(a), _details(b)
+    at = np.minimum(np.searchsorted(other, own), len(other) - 1)
+    return own[(other[at] != own) | (m[at] != n)].view(np.int64)
+
+
+@lru_cache(maxsize=4)
+def _details(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A text's different short passages, also those that reach over its ends, and their counts."""
+    edge = "\0" * (DETAIL - 1)
+    return np.unique(_passages(edge + text + edge, DETAIL), return_counts=True)
+
+
+def _passages(text: str, size: int = PASSAGE) -> np.ndarray:
+    """A hash of the ``size`` characters from each place on."""
     rows = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32) * ODD
     width = 1
-    while width < PASSAGE:
+    while width < size:
         rows = (rows[:-width] ^ rows[:-width] >> np.uint64(29)) * ODD + rows[width:]
         width *= 2
     return rows

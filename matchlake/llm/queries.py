@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm import alignment, editprint, extract, language, mixing, pieces, pivots, quality, secrets, simhash, tokens, topk, whitening
-from matchlake.llm.common import new_folder, remainder, stored
+from matchlake.llm.common import new_folder, remainder, shuffles_freed, stored
 
 DOCUMENT_END = 2  # id that closes each document in the token shards
 
@@ -63,8 +63,9 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     ``near_id`` names the group of near copies, confirmed by edit distance, that a document belongs to.
     """
     docs = _table(spark, root, "documents")
-    rows = stored(editprint.compare_with_next(docs), "edit-prints")
-    groups = editprint.near_groups(docs, rows)
+    with shuffles_freed(spark):
+        rows = stored(editprint.compare_with_next(docs), "edit-prints")
+        groups = editprint.near_groups(docs, rows)
     return rows.join(groups, "text_sha256").select(*[c for c in rows.columns if c != "text_sha256"], "near_id")
 
 

@@ -140,6 +140,32 @@ def test_keys_that_one_text_has_alone_are_not_stored(spark, monkeypatch):
     assert len({r.near_id for r in found}) == 20 and 0 < kept["near-keys"].count() <= 2 * len(editprint.KEYS)
 
 
+def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Made-up versions of one text, each too different from the others for a link, and near copies of two versions."""
+    pairs, store = [], editprint.stored
+
+    def counted(df, name):
+        kept = store(df, name)
+        if name == "near-pairs":
+            pairs.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(editprint, "stored", counted)
+    rng = np.random.default_rng(4)
+    base = rng.choice(list("abcdefghij "), 900)
+    texts = []
+    for _ in range(80):
+        version = base.copy()
+        version[rng.choice(900, 22, replace=False)] = rng.choice(list("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), 22)
+        texts.append("".join(version))
+    rows = [*enumerate(["".join(base), *texts]), (81, texts[0][:400] + "x" + texts[0][400:]), (82, texts[1][:500] + texts[1][505:])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    prints = editprint.compare_with_next(table)
+    found = prints.join(editprint.near_groups(table, prints), "text_sha256").select("doc_id", "near_id").collect()
+    assert dict(found) == {i: {81: 1, 82: 2}.get(i, i) for i in range(83)}
+    assert sum(pairs) < 83 * 82 / 2 / 4
+
+
 def test_near_copies_of_few_and_odd_rows(spark):
     """No rows, no links, repeated rows, and a null id, which comes last."""
     text = "a made-up line about nothing much, long enough for one edit to be allowed "
