@@ -41,6 +41,7 @@ KEYS = np.array([RNG.permutation(BANDS * BINS)[:4] for _ in range(64)])  # bins
 SHARED = 3  # equal keys that make two texts worth comparing
 PASSAGE = 16  # characters of a passage by which two texts are laid over each other; a power of two
 DETAIL = 8  # characters of a passage that tells in what a text differs from another; a power of two
+SIEVE = 1 << 22  # different hashes of document ids by which documents are filtered before they move
 BLOCK = 1000  # texts or teams with the same key that are paired in one task
 
 
@@ -262,11 +263,17 @@ def _across_teams(rows: DataFrame, most: float) -> DataFrame:
 
 
 def _with_texts(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Pairs of text ids (a, b) with their texts, text_a and text_b."""
+    """Pairs of text ids (a, b) with their texts, text_a and text_b.
+
+    Most documents are in no pair. A broadcast of the hashes of those that are,
+    of at most ``SIEVE`` values, keeps nearly all others out of the shuffle.
+    """
     pairs = stored(pairs, "near-pairs")
     needed = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
     needed = texts.join(needed, "id").select("id", "doc_id", "text_sha256")
     bodies = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    sieve = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE)).alias("sieve")
+    bodies = bodies.select("*", sieve).join(F.broadcast(needed.select(sieve).distinct()), "sieve", "left_semi").drop("sieve")
     bodies = bodies.join(needed, "doc_id").where(F.sha2("text", 256) == F.col("text_sha256")).dropDuplicates(["doc_id", "id"])
     bodies = stored(bodies.select("id", "text"), "near-bodies")
     for side in ("a", "b"):
